@@ -321,3 +321,9 @@ def candidate_list_build_job(spark, folder):
 
 def site_selection_run_job(spark, folder):
     return _siting(spark, folder).selection
+
+
+def scenario_sweep_job(spark, folder):
+    from gridsite.plans.scenarios import scenario_sweep
+
+    return scenario_sweep(rows(spark, folder), read_table(spark, folder, "siting_scenarios"))

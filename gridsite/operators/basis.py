@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsite.functions.prices import ARRIVAL_ORDER
@@ -28,10 +28,15 @@ class HubMissingError(ValueError):
     """The benchmark hub has no rows in the panel."""
 
 
-def hub_series(panel: DataFrame, hub: str, by: Sequence[str] = (), check: bool = True) -> DataFrame:
-    """The hub's panel rows as (ts, hub_price, arrival columns); fails if there are none."""
-    rows = panel.where(F.col("location") == F.lit(hub))
-    if check and rows.limit(1).count() == 0:
+def hub_series(panel: DataFrame, hub: str | Column, by: Sequence[str] = (), check: bool = True) -> DataFrame:
+    """The hub's panel rows as (ts, hub_price, arrival columns); fails if there are none.
+
+    ``hub`` may be a column (one hub per group of ``by``); then the emptiness
+    check is left to the caller.
+    """
+    is_col = isinstance(hub, Column)
+    rows = panel.where(F.col("location") == (hub if is_col else F.lit(hub)))
+    if check and not is_col and rows.limit(1).count() == 0:
         raise HubMissingError(f"hub {hub!r} has no price rows")
     return rows.select(
         *by,

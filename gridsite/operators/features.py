@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsite.operators import basis as B
@@ -39,7 +39,7 @@ class FeatureSet:
 
 def location_features(
     panel: DataFrame,
-    hub: str,
+    hub: str | Column,
     window: int | None = None,
     by: Sequence[str] = (),
     check_hub: bool = True,

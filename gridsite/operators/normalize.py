@@ -46,15 +46,15 @@ def with_panel_fields(raw: DataFrame) -> DataFrame:
     )
 
 
-def normalize_prices(raw: DataFrame) -> DataFrame:
+def normalize_prices(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw report rows to the price panel; rows missing any field drop out.
 
     Columns resolve by alias, so report rows (date/hour/interval form) and
     archive rows (timestamp form) both work.  Arrival columns are carried when
-    present.
+    present, and so are the ``carry`` columns (e.g. a scenario key).
     """
     x = with_panel_fields(raw)
-    carried = [c for c in ("request_id", "row_no", "posted_at") if c in raw.columns]
+    carried = [c for c in ("request_id", "row_no", "posted_at") if c in raw.columns] + list(carry)
     return x.where(
         F.col("_ts").isNotNull() & F.col("_location").isNotNull() & F.col("_price").isNotNull()
     ).select(

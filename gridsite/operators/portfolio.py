@@ -79,19 +79,26 @@ def shortlist_pairs(ranked: DataFrame, corr: DataFrame, by: Sequence[str] = ())
 def triple_scores(ranked: DataFrame, pairs: DataFrame, lam: float | str = 0.5, by: Sequence[str] = ()) -> DataFrame:
     """Every unordered triple in rank order with its objective.
 
+    ``lam`` is a number, or the name of a column of ``ranked`` holding each
+    group's correlation weight.
+
     Built as a triangle of equi-joins on the pair table: (i, j) with (j, k) on
     j, then (i, k) on both ends.
     """
     lam_c = F.col(lam) if isinstance(lam, str) else F.lit(float(lam))
-    base = ranked.select(*by, "rank", "base")
     ij = pairs.select(*by, F.col("rank_a").alias("r1"), F.col("rank_b").alias("r2"), F.col("location_a").alias("site_1"),
                       F.col("location_b").alias("site_2"), F.col("rho").alias("rho_12"))
     jk = pairs.select(*by, F.col("rank_a").alias("r2"), F.col("rank_b").alias("r3"),
                       F.col("location_b").alias("site_3"), F.col("rho").alias("rho_23"))
     ik = pairs.select(*by, F.col("rank_a").alias("r1"), F.col("rank_b").alias("r3"), F.col("rho").alias("rho_13"))
     t = ij.join(jk, on=[*by, "r2"]).join(ik, on=[*by, "r1", "r3"])
+    per_group = [lam] if isinstance(lam, str) else []
     for i in (1, 2, 3):
-        t = t.join(base.select(*by, F.col("rank").alias(f"r{i}"), F.col("base").alias(f"base_{i}")), on=[*by, f"r{i}"])
+        extra = per_group if i == 1 else []
+        t = t.join(
+            ranked.select(*by, F.col("rank").alias(f"r{i}"), F.col("base").alias(f"base_{i}"), *extra),
+            on=[*by, f"r{i}"],
+        )
     objective = (
         F.col("base_1") + F.col("base_2") + F.col("base_3")
         - lam_c * (F.col("rho_12") + F.col("rho_13") + F.col("rho_23"))
