@@ -320,10 +320,49 @@ def candidate_list_build_job(spark, folder):
 
 
 def site_selection_run_job(spark, folder):
-    return _siting(spark, folder).selection
+    """The whole siting job over all delivery dates, with every output written."""
+    from gridsite.session import fresh_dir
+
+    r = rows(spark, folder)
+    span = r.select(F.min("deliveryDate").alias("lo"), F.max("deliveryDate").alias("hi")).first()
+    return SI.site_selection_run(
+        r, span["lo"], span["hi"], None, SI.SitingParams(hub=HUB), out_dir=fresh_dir(spark, "site-selection")
+    )
 
 
 def scenario_sweep_job(spark, folder):
     from gridsite.plans.scenarios import scenario_sweep
 
     return scenario_sweep(rows(spark, folder), read_table(spark, folder, "siting_scenarios"))
+
+
+def ingest_price_reports_job(spark, folder):
+    from gridsite.plans.ingest import ingest_price_reports
+    from gridsite.session import fresh_dir
+
+    return ingest_price_reports(rows(spark, folder), fresh_dir(spark, "landed-reports"))
+
+
+def upsert_price_history_job(spark, folder):
+    from gridsite.plans.ingest import upsert_price_history
+    from gridsite.session import fresh_dir
+
+    return upsert_price_history(rows(spark, folder), fresh_dir(spark, "current-prices"))
+
+
+def correlation_matrix_export_job(spark, folder):
+    from gridsite.session import fresh_dir
+    from gridsite.sources import sinks
+
+    basis = _basis(spark, folder)
+    cells = C.basis_pivot_cells(basis)
+    matrix = SI.correlation_matrix(C.basis_correlation(cells), cells)
+    out = fresh_dir(spark, "correlation-matrix")
+    attempt = sinks.commit_outputs(spark, out, {"matrix": sinks.write_csv(matrix)})
+    return spark.read.option("header", True).option("inferSchema", True).csv(f"{attempt}/matrix")
+
+
+def walk_forward_backtest_job(spark, folder):
+    from gridsite.plans.backtest import walk_forward_backtest
+
+    return walk_forward_backtest(rows(spark, folder), HUB)
