@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 # '1d' does not match and is treated as unusable.
 PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Leading or trailing white space: Unicode white space plus the ASCII
-# separator controls that Python's str.strip also removes.
-_EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# White space characters: ASCII white space and separator controls, next
+# line, no-break space and the Unicode space separators, line and paragraph
+# separators (an explicit class is much faster than Java's Unicode mode).
+_WS = r"[\t\n\x0b\f\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_EDGE_WHITESPACE = rf"^{_WS}+|{_WS}+$"
 
 # Delivery dates are stored as text in this exact form.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

@@ -48,27 +48,42 @@ def decoded_rows(payloads: DataFrame) -> DataFrame:
     Columns: payload_id, copies, shape, n_rows, rows (array of
     struct<keys: array<string>, vals: array<string>>).
     """
-    p = first_copies(payloads)
-    env = F.from_json("body", _ENVELOPE)
-    x = p.withColumns(
-        {
-            "_valid": F.try_parse_json("body").isNotNull(),
-            "_env": env,
-        }
+    spark = payloads.sparkSession
+    # JSON decoding is CPU-heavy: spread payloads over a fixed number of tasks
+    # (a fixed count is not merged away by adaptive coalescing).
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    p = first_copies(payloads).repartition(parts, "payload_id")
+    # Each JSON text is parsed once per stage; later stages reuse the columns.
+    x = p.select(
+        "payload_id",
+        "copies",
+        "http_status",
+        F.try_parse_json("body").isNotNull().alias("_valid"),
+        F.from_json("body", _ENVELOPE).alias("_env"),
+    )
+    x = x.select(
+        "*",
+        _as_list(F.col("_env.data")).alias("_data"),
+        F.from_json(F.col("_env._embedded"), "map<string,string>").alias("_emb"),
+        F.transform(F.from_json(F.col("_env.fields"), "array<struct<name:string>>"), lambda s: s["name"]).alias(
+            "_names"
+        ),
     )
-    data = _as_list(F.col("_env.data"))
-    embedded = F.from_json(F.col("_env._embedded"), "map<string,string>")
     emb_lists = F.filter(
-        F.transform(F.map_values(embedded), lambda v: _as_list(v)), lambda a: F.coalesce(F.size(a), F.lit(0)) > 0
+        F.transform(F.map_values(F.col("_emb")), lambda v: _as_list(v)), lambda a: F.coalesce(F.size(a), F.lit(0)) > 0
+    )
+    from_data = F.coalesce(F.size("_data"), F.lit(0)) > 0
+    x = x.select(
+        *[c for c in x.columns if c not in ("_data", "_emb")],
+        F.when(from_data, F.col("_data")).otherwise(F.try_element_at(emb_lists, F.lit(1))).alias("_list"),
+        from_data.alias("_from_data"),
+    )
+    x = x.select("*", F.try_element_at(F.col("_list"), F.lit(1)).alias("_first"))
+    x = x.select(
+        "*",
+        _shape_of(F.col("_first")).alias("_kind"),
+        F.coalesce(F.size("_names") == F.size(_as_list(F.col("_first"))), F.lit(False)).alias("_named"),
     )
-    from_data = F.coalesce(F.size(data), F.lit(0)) > 0
-    chosen = F.when(from_data, data).otherwise(F.try_element_at(emb_lists, F.lit(1)))
-    x = x.withColumns({"_list": chosen, "_from_data": from_data})
-    kind = _shape_of(F.try_element_at(F.col("_list"), F.lit(1)))
-    names = F.transform(F.from_json(F.col("_env.fields"), "array<struct<name:string>>"), lambda s: s["name"])
-    first_width = F.size(_as_list(F.try_element_at(F.col("_list"), F.lit(1))))
-    named = F.coalesce(F.size(names) == first_width, F.lit(False))
-    x = x.withColumns({"_kind": kind, "_names": names, "_named": named})
     shape = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(~F.col("_valid"), F.lit("unparseable"))
@@ -79,14 +94,14 @@ def decoded_rows(payloads: DataFrame) -> DataFrame:
         .when(F.col("_kind") == "objects", F.lit("embedded_objects"))
         .otherwise(F.lit("embedded_arrays"))
     )
+    x = x.select("*", shape.alias("_shape"))
+    shape = F.col("_shape")
     decodable = shape.isin("objects", "arrays_named", "arrays_positional", "embedded_objects", "embedded_arrays")
 
-    def object_row(e):
-        m = F.from_json(e, "map<string,string>")
+    def object_row(m):
         return F.struct(F.map_keys(m).alias("keys"), F.map_values(m).alias("vals"))
 
-    def array_row(e):
-        vals = _as_list(e)
+    def array_row(vals):
         idx = F.transform(vals, lambda _, i: i.cast("string"))
         keys = F.when(
             F.col("_named"),
@@ -94,12 +109,13 @@ def decoded_rows(payloads: DataFrame) -> DataFrame:
         ).otherwise(idx)
         return F.struct(keys.alias("keys"), vals.alias("vals"))
 
-    rows = F.when(
-        decodable,
-        F.when(F.col("_kind") == "objects", F.transform(F.col("_list"), object_row)).otherwise(
-            F.transform(F.col("_list"), array_row)
-        ),
+    parsed = F.when(
+        decodable & (F.col("_kind") == "objects"),
+        F.transform(F.col("_list"), lambda e: F.from_json(e, "map<string,string>")),
     )
+    parsed_arrays = F.when(decodable & (F.col("_kind") == "arrays"), F.transform(F.col("_list"), _as_list))
+    x = x.select("*", parsed.alias("_maps"), parsed_arrays.alias("_arrays"))
+    rows = F.coalesce(F.transform(F.col("_maps"), object_row), F.transform(F.col("_arrays"), array_row))
     return x.select(
         "payload_id",
         "copies",
