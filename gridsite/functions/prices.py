@@ -34,24 +34,42 @@ def strip_whitespace(c: Column | str) -> Column:
     return F.regexp_replace(F.col(c) if isinstance(c, str) else c, _EDGE_WHITESPACE, "")
 
 
+# The same number with optional surrounding white space; group 1 is the number.
+PRICE_WITH_SPACE = rf"^{_WS}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_WS}*$"
+_DATE_GROUP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})$"
+
+
+def price_value(c: Column | str) -> Column:
+    """Trimmed plain-decimal text to a double (NULL otherwise); may still be infinite.
+
+    One regular-expression evaluation per row: the number is extracted and
+    cast, and text that does not match extracts as '' and casts to NULL.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.regexp_extract(col.cast("string"), PRICE_WITH_SPACE, 1).try_cast("double")
+
+
+def finite(c: Column | str) -> Column:
+    """The value when finite, else NULL."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(F.abs(col) < F.lit(float("inf")), col)
+
+
 def parse_price(c: Column | str) -> Column:
     """Text or number to a finite double, else NULL.
 
     Strings are trimmed and must be a plain decimal number; NaN, infinities,
-    thousands separators and other text give NULL.  Numeric input is accepted
-    when finite.
+    thousands separators and other text give NULL.  Where many rows are
+    parsed, prefer adding :func:`price_value` as a column and applying
+    :func:`finite` to it, so the text is scanned once.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    text = strip_whitespace(col.cast("string"))
-    value = F.when(text.rlike(PRICE_PATTERN), text.try_cast("double"))
-    return F.when(value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return finite(price_value(c))
 
 
 def parse_delivery_date(c: Column | str) -> Column:
     """'YYYY-MM-DD' text to a date; anything else (or an impossible day) gives NULL."""
     col = F.col(c) if isinstance(c, str) else c
-    text = col.cast("string")
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.regexp_extract(col.cast("string"), _DATE_GROUP, 1).try_cast("date")
 
 
 def compose_timestamp(date: Column, hour: Column, interval: Column) -> Column:

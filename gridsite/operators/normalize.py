@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsite.functions.prices import compose_timestamp, parse_delivery_date, parse_price
+from gridsite.functions.prices import compose_timestamp, finite, parse_delivery_date, price_value
 from gridsite.functions.roles import require_price_roles
 
 PANEL_COLUMNS = ("ts", "location", "price", "request_id", "row_no", "posted_at")
@@ -35,14 +35,24 @@ def _timestamp(raw: DataFrame, roles: dict[str, str | None]) -> Column:
 
 
 def with_panel_fields(raw: DataFrame) -> DataFrame:
-    """Raw rows plus ``_ts``, ``_location`` and ``_price`` (NULL where unusable)."""
+    """Raw rows plus ``_ts``, ``_location`` and ``_price`` (NULL where unusable).
+
+    Parsing is staged over two projections so that each text field is
+    scanned by one regular expression per row.
+    """
     roles = require_price_roles(raw.columns)
-    return raw.withColumns(
-        {
-            "_ts": _timestamp(raw, roles),
-            "_location": F.col(roles["location"]).cast("string"),
-            "_price": parse_price(roles["price"]),
-        }
+    staged = {"_pv": price_value(roles["price"])}
+    if roles["timestamp"] is None:
+        staged["_d"] = parse_delivery_date(roles["date"])
+    x = raw.withColumns(staged)
+    if roles["timestamp"] is not None:
+        ts = _timestamp(raw, roles)
+    else:
+        hour = F.col(roles["hour"]) if roles["hour"] else F.lit(0)
+        interval = F.col(roles["interval"]) if roles["interval"] else F.lit(1)
+        ts = compose_timestamp(F.col("_d"), hour, interval)
+    return x.withColumns(
+        {"_ts": ts, "_location": F.col(roles["location"]).cast("string"), "_price": finite("_pv")}
     )
 
 
@@ -65,15 +75,17 @@ def normalize_prices(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def quarantine_reason(raw: DataFrame) -> Column:
-    """Why a report row is dropped by cleaning (NULL when it is kept)."""
-    date_ok = parse_delivery_date("deliveryDate").isNotNull()
-    time_ok = date_ok & F.col("deliveryHour").isNotNull() & F.col("deliveryInterval").isNotNull()
-    return (
+def with_reason(raw: DataFrame) -> DataFrame:
+    """Report rows plus ``_d`` (delivery date), ``_price`` and ``reason`` (NULL when the row is kept)."""
+    x = raw.withColumns({"_d": parse_delivery_date("deliveryDate"), "_pv": price_value("settlementPointPrice")})
+    x = x.withColumn("_price", finite("_pv"))
+    time_ok = F.col("_d").isNotNull() & F.col("deliveryHour").isNotNull() & F.col("deliveryInterval").isNotNull()
+    reason = (
         F.when(F.col("settlementPoint").isNull(), F.lit("missing_location"))
         .when(~time_ok, F.lit("missing_time"))
-        .when(parse_price("settlementPointPrice").isNull(), F.lit("bad_price"))
+        .when(F.col("_price").isNull(), F.lit("bad_price"))
     )
+    return x.withColumn("reason", reason)
 
 
 def price_row_quarantine(raw: DataFrame) -> DataFrame:
@@ -81,7 +93,7 @@ def price_row_quarantine(raw: DataFrame) -> DataFrame:
 
     Together with :func:`normalize_prices` this accounts for every input row.
     """
-    return raw.withColumn("reason", quarantine_reason(raw)).where(F.col("reason").isNotNull()).select(
+    return with_reason(raw).where(F.col("reason").isNotNull()).select(
         "request_id", "row_no", "settlementPoint", "deliveryDate", "settlementPointPrice", "reason"
     )
 
