@@ -81,20 +81,25 @@ def lookback_window(
         ),
     )
 
-    # 2. One pass over (key, bucket).
-    x = x.join(summary, on=part, how="inner")
+    # 2. One pass over (key, bucket): row numbers, bucket sizes and the
+    #    frame columns of every row.
     ordered = Window.partitionBy(*part).orderBy(*order)
-    x = x.withColumn(_RN, F.row_number().over(ordered)).withColumns(compute(frame))
+    whole = Window.partitionBy(*part)
+    x = x.withColumns({_RN: F.row_number().over(ordered), _CNT: F.count(F.lit(1)).over(whole)}).withColumns(
+        compute(frame)
+    )
     inside = x.where(F.col(_RN) > lookback).select(*out_cols, *names)
 
-    # 3. Rows near bucket edges: heads are recomputed, tails are copied into
-    #    the later buckets whose frames reach back to them.
-    edge = x.where((F.col(_RN) <= lookback) | (F.col(_RN) > F.col(_CNT) - lookback))
+    # 3. Rows near bucket edges (at most 2 * lookback per bucket): heads are
+    #    recomputed, tails are copied into the later buckets whose frames
+    #    reach back to them.  Only these rows meet the bucket summary.
+    edge = x.where((F.col(_RN) <= lookback) | (F.col(_RN) > F.col(_CNT) - lookback)).select(
+        *out_cols, _B, _RN, _CNT
+    )
+    edge = edge.join(summary.drop(_CNT), on=part, how="inner")
     pos = F.col(_START) + F.col(_RN) - 1
-    own = F.when(
-        F.col(_RN) <= lookback,
-        F.array(F.struct(F.col(_B).alias("b"), F.lit(False).alias("halo"))),
-    ).otherwise(F.array().cast("array<struct<b:date,halo:boolean>>"))
+    own_dest = F.array(F.struct(F.col(_B).alias("b"), F.lit(False).alias("halo")))
+    own = F.when(F.col(_RN) <= lookback, own_dest).otherwise(F.filter(own_dest, lambda t: F.lit(False)))
     targets = F.transform(
         F.filter(F.col(_NEXT), lambda t: t["s"] - lookback <= pos),
         lambda t: F.struct(t["b"].alias("b"), F.lit(True).alias("halo")),

@@ -132,8 +132,13 @@ def payload_shape_audit(payloads: DataFrame) -> DataFrame:
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
     """One row per decoded cell: payload_id, row_index (0-based), column, value (JSON scalar as text)."""
-    d = decoded_rows(payloads).where(F.col("rows").isNotNull())
-    r = d.select("payload_id", F.posexplode("rows").alias("row_index", "_r"))
+    # Rows are exploded with the outer form and filtered afterwards: a filter
+    # on the decoded arrays (written or inferred from a plain explode) would
+    # be pushed below the decoding projections and repeat the JSON parsing.
+    d = decoded_rows(payloads)
+    r = d.select("payload_id", F.posexplode_outer("rows").alias("row_index", "_r")).where(
+        F.col("row_index").isNotNull()
+    )
     cells = r.select(
         "payload_id",
         F.col("row_index").cast("int"),
@@ -152,7 +157,10 @@ def payload_quarantine(payloads: DataFrame) -> DataFrame:
     reason = F.when(F.col("shape").isin("http_error", "unparseable", "no_rows"), F.col("shape")).when(
         ~F.col("_usable"), F.lit("missing_columns")
     )
-    return d.select("payload_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # Filter above an outer explode (see decode_payloads for why).
+    return d.select("payload_id", F.explode_outer(F.array(reason)).alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
 
 
 def _role_column(columns: Column, aliases: tuple[str, ...]) -> Column:
@@ -184,10 +192,13 @@ def payload_prices(payloads: DataFrame) -> DataFrame:
     follows the report rows: hour added as it comes, text or number prices,
     unusable rows dropped, repeats kept.
     """
-    d = _with_roles(decoded_rows(payloads)).where(F.col("_usable"))
+    d = _with_roles(decoded_rows(payloads))
+    usable_rows = F.when(F.col("_usable"), F.col("rows"))
     r = d.select(
-        "payload_id", *[c for c in d.columns if c.startswith("_role_")], F.posexplode("rows").alias("row_index", "_r")
-    )
+        "payload_id",
+        *[c for c in d.columns if c.startswith("_role_")],
+        F.posexplode_outer(usable_rows).alias("row_index", "_r"),
+    ).where(F.col("row_index").isNotNull())
 
     def cell(role: str) -> Column:
         pos = F.array_position(F.col("_r.keys"), F.col(f"_role_{role}"))

@@ -42,7 +42,7 @@ rows = st.lists(
 )
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(rows=rows, n=st.integers(0, 6))
 def test_matches_plain_window(spark, rows, n):
     # Small made-up series: sparse, with repeated timestamps and days of one row.
