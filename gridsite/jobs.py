@@ -9,6 +9,7 @@ parameters a data team would set for these tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,11 @@ def rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def panel(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize_prices(rows(spark, folder))
+    """The cleaned price panel, kept for the several steps that read it.
+
+    Persisted blocks lost with an executor are recomputed from the scan.
+    """
+    return normalize_prices(rows(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _siting(spark: SparkSession, folder: str) -> SI.SitingResult:
@@ -172,7 +177,7 @@ def hub_series_job(spark, folder):
 
 def _basis(spark, folder):
     p = panel(spark, folder)
-    return B.basis_vs_hub(p, B.hub_series(p, HUB))
+    return B.basis_vs_hub(p, B.hub_series(p, HUB)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def basis_vs_hub_job(spark, folder):

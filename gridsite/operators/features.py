@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,16 +43,22 @@ def location_features(
     window: int | None = None,
     by: Sequence[str] = (),
     check_hub: bool = True,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> FeatureSet:
     """Spread, negative-price, spike and basis features per location.
 
     One row per location with at least one daily spread.  The four basis
     features are NULL for a location that never shares a timestamp with the
     hub; the hub's own are 0.  ``window`` defaults to the inferred cadence.
+    ``keep`` (for example a checkpoint) is applied to the daily spread table
+    before the features are built on it, so callers that also reuse the
+    daily table compute the rolling windows once.
     """
     keys = [*by, "location"]
     n = S.window_rows(panel) if window is None else window
     daily = S.daily_spread(S.rolling_mean(panel, n, by), by)
+    if keep is not None:
+        daily = keep(daily)
     hub_rows = B.hub_series(panel, hub, by, check=check_hub)
     basis = B.basis_vs_hub(panel, hub_rows, by)
     feats = (

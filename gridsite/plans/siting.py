@@ -102,8 +102,8 @@ def siting_tables(
         raise ValueError(f"unknown model {params.model!r}; expected one of {M.MODELS}")
     raw = ensure_hub_rows(rows, start, end, params.hub, locations)
     panel = _keep(normalize_prices(raw))
-    fs = location_features(panel, params.hub, window=window)
-    feats, daily, basis = _cut(fs.features), _cut(fs.daily), _keep(fs.basis)
+    fs = location_features(panel, params.hub, window=window, keep=_cut)
+    feats, daily, basis = _cut(fs.features), fs.daily, _keep(fs.basis)
     monthly = _cut(R.monthly_spread(daily))
     labels = R.location_label(monthly)
     training = _cut(M.training_set(feats, labels))
