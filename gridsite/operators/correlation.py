@@ -96,6 +96,9 @@ def _location_pairs(cells: DataFrame, by: Sequence[str]) -> DataFrame:
         F.sort_array(F.collect_list("location")).alias("_names")
     )
     firsts = names.select(*by, "_names", F.explode("_names").alias("location_a"))
+    # Spread the first members over tasks before each expands to its partners.
+    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = firsts.repartition(parts, *by, "location_a")
     return firsts.select(
         *by,
         "location_a",
