@@ -138,8 +138,8 @@ def global_best_portfolio(scores: DataFrame, corr: DataFrame, alpha: float = 1.0
         raise TooFewCandidatesError("fewer than 3 scored locations")
     cutoff = top3[2]["base"] - 6.0 * abs(lam) - 1e-9 * max(1.0, abs(top3[2]["base"]))
     cand = based.where(F.col("base") >= F.lit(cutoff))
-    ranked = cand.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("base"), F.asc("location")))).select(
-        F.col("rank").cast("int"), "location", "base"
-    )
+    # The rank is the sortable key (-base, location) itself, so candidates are
+    # never gathered into one task to be numbered.
+    ranked = cand.select(F.struct((-F.col("base")).alias("nb"), "location").alias("rank"), "location", "base")
     pairs = shortlist_pairs(ranked, corr)
     return best_triple(triple_scores(ranked, pairs, lam))
