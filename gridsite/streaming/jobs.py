@@ -5,24 +5,25 @@
   restart resumes from the last committed offsets with no loss and no
   duplicates (the file sink commits each micro-batch exactly once).
 
-* :func:`run_feature_stream` keeps a per-location table (daily spread or
-  spike statistics) up to date.  Each micro-batch appends its clean rows to a
-  panel store under a folder named by the batch id (rewritten, never
-  duplicated, when a batch is replayed), recomputes the table only for the
-  locations the batch touched, from their whole stored history with the
-  batch operators, and commits a new version of the table.  Late rows
-  therefore slot into their place in the series, revising days and runs.
+* :func:`run_daily_spread_stream` and :func:`run_spike_stream` keep feature
+  tables up to date.  Each micro-batch appends its clean rows to a panel
+  store under a folder named by the batch id and partitioned by date
+  (rewritten, never duplicated, when a batch is replayed), recomputes only
+  what the batch can change (the days from its earliest row on for the daily
+  spread; the day summaries it touches for spikes) and commits a new version
+  of the table.  Late rows therefore slot into their place in the series,
+  revising days and runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridsite.operators import series as S
 from gridsite.operators.normalize import normalize_prices, price_row_quarantine
+from gridsite.session import ensure_checkpoint_dir
 from gridsite.sources import sinks
 
 
@@ -60,46 +61,46 @@ def run_price_ingest(
     bad.awaitTermination()
 
 
-def daily_spread_table(window: int) -> Callable[[DataFrame], DataFrame]:
-    """Per-location daily spread with a fixed rolling window of ``window`` rows."""
-    return lambda panel: S.daily_spread(S.rolling_mean(panel, window))
+_PANEL_SCHEMA = (
+    "ts timestamp_ntz, location string, price double, request_id string, row_no int, posted_at timestamp_ntz, "
+    "date date"
+)
+# Days of stored history read before the earliest revised day; enough for
+# the rolling window's halo unless a location reports very sparsely, in
+# which case that location's whole history is read.
+HALO_DAYS = 7
 
 
-def spike_table(panel: DataFrame) -> DataFrame:
-    return S.spike_stats(panel)
+def _store_batch(spark: SparkSession, batch: DataFrame, panel_root: str, batch_id: int) -> DataFrame:
+    """Write the batch's clean rows under its own folder, partitioned by date (idempotent on replay)."""
+    clean = normalize_prices(batch).withColumn("date", F.to_date("ts"))
+    clean.write.mode("overwrite").partitionBy("date").parquet(f"{panel_root}/batch={batch_id}")
+    return spark.read.schema(_PANEL_SCHEMA).parquet(f"{panel_root}/batch={batch_id}")
 
 
-_PANEL_SCHEMA = "ts timestamp_ntz, location string, price double, request_id string, row_no int, posted_at timestamp_ntz"
+def _stored(spark: SparkSession, panel_root: str) -> DataFrame:
+    return (
+        spark.read.option("basePath", panel_root)
+        .schema(_PANEL_SCHEMA)
+        .parquet(f"{panel_root}/batch=*")
+        .select(*_PANEL_SCHEMA_COLS)
+    )
 
 
-def run_feature_stream(
-    spark: SparkSession,
-    source_dir: str,
-    schema: T.StructType,
-    state_dir: str,
-    table: Callable[[DataFrame], DataFrame],
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Keep ``table(panel)`` current, per location, as report rows land."""
-    panel_root = f"{state_dir}/panel"
-    result_dir = f"{state_dir}/result"
+_PANEL_SCHEMA_COLS = ["ts", "location", "price", "request_id", "row_no", "posted_at", "date"]
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        clean = normalize_prices(batch)
-        clean.write.mode("overwrite").parquet(f"{panel_root}/batch={batch_id}")
-        touched = clean.select("location").distinct()
-        if touched.limit(1).count() == 0:
-            return
-        history = spark.read.schema(_PANEL_SCHEMA).parquet(f"{panel_root}/batch=*").join(
-            touched, on="location", how="left_semi"
-        )
-        fresh = table(history)
-        attempt = sinks.committed_attempt(spark, result_dir)
-        if attempt is not None:
-            old = spark.read.parquet(f"{attempt}/table")
-            fresh = old.join(touched, on="location", how="left_anti").unionByName(fresh)
-        sinks.commit_outputs(spark, result_dir, {"table": sinks.write_parquet(fresh)})
 
+def _commit(spark: SparkSession, result_dir: str, replace: DataFrame, fresh: DataFrame, keys: list[str]) -> None:
+    """New table version: the old rows whose keys are not replaced, plus the fresh rows."""
+    attempt = sinks.committed_attempt(spark, result_dir)
+    if attempt is not None:
+        old = spark.read.parquet(f"{attempt}/table")
+        fresh = old.join(replace, on=keys, how="left_anti").unionByName(fresh)
+    sinks.commit_outputs(spark, result_dir, {"table": sinks.write_parquet(fresh)})
+
+
+def _run(spark, source_dir, schema, state_dir, apply, max_files_per_trigger) -> None:
+    ensure_checkpoint_dir(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -113,6 +114,127 @@ def run_feature_stream(
     q.awaitTermination()
 
 
+def run_daily_spread_stream(
+    spark: SparkSession,
+    source_dir: str,
+    schema: T.StructType,
+    state_dir: str,
+    window: int,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Keep the daily spread table current as report rows land.
+
+    A batch can only change spreads from the earliest day it adds rows to
+    (per location) onwards.  Those days are recomputed from the stored rows
+    of that span plus a halo of earlier days holding at least ``window - 1``
+    rows; a location whose halo is too short is recomputed from its whole
+    history.  Older days keep their stored values.
+    """
+    panel_root, result_dir = f"{state_dir}/panel", f"{state_dir}/result"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = _store_batch(spark, batch, panel_root, batch_id)
+        first = new.groupBy("location").agg(F.min("date").alias("_d0")).checkpoint(eager=True)
+        if first.limit(1).count() == 0:
+            return
+        lowest = first.agg(F.min("_d0")).first()[0]
+        stored = _stored(spark, panel_root)
+        near = stored.where(F.col("date") >= F.date_sub(F.lit(lowest), HALO_DAYS)).join(first, "location")
+        halo = near.where(
+            (F.col("date") < F.col("_d0")) & (F.col("date") >= F.date_sub(F.col("_d0"), HALO_DAYS))
+        ).groupBy("location").agg(F.count(F.lit(1)).alias("_h"))
+        span = first.join(halo, "location", "left").select(
+            "location",
+            "_d0",
+            F.when(F.coalesce(F.col("_h"), F.lit(0)) >= window - 1, F.date_sub(F.col("_d0"), HALO_DAYS)).alias("_from"),
+        )
+        rows = stored.join(span, "location").where(F.col("_from").isNull() | (F.col("date") >= F.col("_from")))
+        daily = S.daily_spread(S.rolling_mean(rows.drop("_d0", "_from", "date"), window))
+        fresh = daily.join(span, "location").where(F.col("date") >= F.col("_d0")).select(
+            "location", "date", "daily_spread"
+        )
+        # Replace every stored day from the first revised one on (a day can lose its spread too).
+        replaced_days = (
+            stored.join(first, "location").where(F.col("date") >= F.col("_d0")).select("location", "date").distinct()
+        )
+        _commit(spark, result_dir, replaced_days, fresh, ["location", "date"])
+
+    _run(spark, source_dir, schema, state_dir, apply, max_files_per_trigger)
+
+
+def run_spike_stream(
+    spark: SparkSession,
+    source_dir: str,
+    schema: T.StructType,
+    state_dir: str,
+    thresholds: tuple[int, ...] = S.SPIKE_THRESHOLDS,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Keep per-(location, day) spike summaries current and fold them into per-location statistics.
+
+    A day summary holds its row count, flagged rows, runs starting inside
+    the day, and whether its first and last rows are flagged.  A batch
+    recomputes only the summaries of the days it adds rows to; runs that
+    cross midnight are joined when the days are folded in order.
+    """
+    panel_root, result_dir = f"{state_dir}/panel", f"{state_dir}/days"
+    order = ["ts", "posted_at", "request_id", "row_no"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = _store_batch(spark, batch, panel_root, batch_id)
+        days = new.select("location", "date").distinct().checkpoint(eager=True)
+        if days.limit(1).count() == 0:
+            return
+        lowest = days.agg(F.min("date")).first()[0]
+        rows = _stored(spark, panel_root).where(F.col("date") >= F.lit(lowest)).join(days, ["location", "date"], "left_semi")
+        flags = {f"_gt{t}": F.col("price") > t for t in thresholds}
+        flagged = S.run_starts(rows.withColumns(flags), ["location", "date"], order, list(flags))
+        first_last = F.struct(*order)
+        aggs = [F.count(F.lit(1)).alias("n")]
+        for t in thresholds:
+            aggs += [
+                F.count_if(F.col(f"_gt{t}")).alias(f"f{t}"),
+                F.count_if(F.col(f"_gt{t}_start")).alias(f"s{t}"),
+                F.min_by(F.col(f"_gt{t}"), first_last).alias(f"first{t}"),
+                F.max_by(F.col(f"_gt{t}"), first_last).alias(f"last{t}"),
+            ]
+        fresh = flagged.groupBy("location", "date").agg(*aggs)
+        _commit(spark, result_dir, days, fresh, ["location", "date"])
+
+    _run(spark, source_dir, schema, state_dir, apply, max_files_per_trigger)
+
+
+def read_spike_stats(spark: SparkSession, state_dir: str, thresholds: tuple[int, ...] = S.SPIKE_THRESHOLDS) -> DataFrame:
+    """Fold the day summaries into per-location spike shares and mean run lengths.
+
+    A day's first flagged row starts a run unless the previous reporting day
+    ended flagged, so runs crossing midnight count once.
+    """
+    from pyspark.sql import Window
+
+    attempt = sinks.committed_attempt(spark, f"{state_dir}/days")
+    if attempt is None:
+        raise FileNotFoundError(f"no committed table under {state_dir}")
+    d = spark.read.parquet(f"{attempt}/table")
+    prev = Window.partitionBy("location").orderBy("date")
+    cols = {}
+    for t in thresholds:
+        joined = F.col(f"first{t}") & F.coalesce(F.lag(f"last{t}").over(prev), F.lit(False))
+        cols[f"_j{t}"] = joined
+    d = d.withColumns(cols)
+    aggs = [F.sum("n").alias("_n")]
+    for t in thresholds:
+        aggs += [F.sum(f"f{t}").alias(f"_f{t}"), (F.sum(f"s{t}") - F.count_if(f"_j{t}")).alias(f"_s{t}")]
+    out = d.groupBy("location").agg(*aggs)
+    sel = []
+    for t in thresholds:
+        sel += [
+            (F.col(f"_f{t}") / F.col("_n")).alias(f"spike_freq_gt{t}"),
+            F.coalesce(F.try_divide(F.col(f"_f{t}"), F.col(f"_s{t}")), F.lit(0.0)).alias(f"spike_runlen_gt{t}"),
+        ]
+    return out.select("location", *sel)
+
+
 def read_feature_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The last committed version of a maintained table."""
     attempt = sinks.committed_attempt(spark, f"{state_dir}/result")
@@ -121,4 +243,4 @@ def read_feature_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(f"{attempt}/table")
 
 
-__all__ = ["daily_spread_table", "read_feature_table", "run_feature_stream", "run_price_ingest", "spike_table"]
+__all__ = ["read_feature_table", "read_spike_stats", "run_daily_spread_stream", "run_price_ingest", "run_spike_stream"]
