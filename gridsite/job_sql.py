@@ -190,6 +190,25 @@ LOCATION_FEATURES_SQL = _PANEL + "SELECT * FROM features"
 MONTHLY_SPREAD_SQL = _PANEL + "SELECT location, month, monthly_spread FROM monthly"
 LOCATION_LABEL_SQL = _PANEL + "SELECT location, avg(monthly_spread) AS y FROM monthly GROUP BY location"
 
+_RISK = _PANEL + """,
+labels AS (SELECT location, avg(monthly_spread) AS y FROM monthly GROUP BY location),
+training AS (SELECT f.*, l.y FROM features f JOIN labels l USING (location)),
+monthly_t AS (SELECT * FROM monthly WHERE location IN (SELECT location FROM training)),
+hurdle AS (SELECT quantile_cont(monthly_spread, 0.25) AS hurdle FROM monthly_t),
+shortfall AS (
+  SELECT location, month, greatest(hurdle - monthly_spread, 0.0) AS shortfall FROM monthly_t CROSS JOIN hurdle
+),
+tail AS (SELECT location, quantile_cont(shortfall, 0.95) AS q FROM shortfall GROUP BY location),
+downside AS (
+  SELECT s.location, avg(s.shortfall) FILTER (WHERE s.shortfall >= t.q) AS downside
+  FROM shortfall s JOIN tail t USING (location) GROUP BY s.location
+)
+"""
+TRAINING_SET_SQL = _RISK + "SELECT * FROM training"
+REVENUE_HURDLE_SQL = _RISK + "SELECT hurdle FROM hurdle"
+MONTHLY_SHORTFALL_SQL = _RISK + "SELECT location, month, shortfall FROM shortfall"
+CVAR_DOWNSIDE_SQL = _RISK + "SELECT location, downside FROM downside"
+
 DISTINCT_LOCATIONS_SQL = """
 SELECT settlementPoint AS location, count(*) AS n_rows FROM spp_rows WHERE settlementPoint IS NOT NULL GROUP BY 1
 """
@@ -334,6 +353,10 @@ REFERENCE_SQL = {
     "location_features": LOCATION_FEATURES_SQL,
     "monthly_spread": MONTHLY_SPREAD_SQL,
     "location_label": LOCATION_LABEL_SQL,
+    "training_set": TRAINING_SET_SQL,
+    "revenue_hurdle": REVENUE_HURDLE_SQL,
+    "monthly_shortfall": MONTHLY_SHORTFALL_SQL,
+    "cvar_downside": CVAR_DOWNSIDE_SQL,
     "distinct_locations": DISTINCT_LOCATIONS_SQL,
     "location_type_summary": LOCATION_TYPE_SUMMARY_SQL,
     "request_ingest_summary": REQUEST_INGEST_SUMMARY_SQL,

@@ -26,7 +26,7 @@ from gridsite.operators import model as M
 from gridsite.operators import portfolio as P
 from gridsite.operators import risk as R
 from gridsite.operators import series as S
-from gridsite.operators.features import FEATURES, location_features
+from gridsite.operators.features import location_features
 from gridsite.operators.normalize import normalize_prices
 
 BY = ["scenario_id"]
@@ -136,4 +136,4 @@ def _statuses(spark, sc: DataFrame, hub_ok_ids, null_ids, counts) -> DataFrame:
     return x.select("scenario_id", status.alias("status"))
 
 
-__all__ = ["FEATURES", "scenario_sweep"]
+__all__ = ["scenario_sweep"]

@@ -16,7 +16,7 @@ a handful of scalars and the export column names reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ from gridsite.operators import correlation as C
 from gridsite.operators import model as M
 from gridsite.operators import portfolio as P
 from gridsite.operators import risk as R
-from gridsite.operators.features import FEATURES, location_features
+from gridsite.operators.features import location_features
 from gridsite.operators.normalize import normalize_prices
 from gridsite.sources import sinks
 from gridsite.session import ensure_checkpoint_dir
@@ -192,7 +192,7 @@ def site_selection_run(
             rows.sparkSession,
             out_dir,
             {
-                "raw_rows": sinks.write_parquet(t.raw),
+                "raw_rows": sinks.write_parquet(t.raw, partition_by="deliveryDate"),
                 "correlation_matrix": sinks.write_csv(correlation_matrix(t.correlation, cells)),
                 "site_scores": sinks.write_csv(t.scores),
                 "weights": sinks.write_csv(t.weights.select("feature", "weight")),
@@ -202,8 +202,4 @@ def site_selection_run(
     return t.selection
 
 
-def params_dict(p: SitingParams) -> dict:
-    return asdict(p)
-
-
-__all__ = ["FEATURES", "SitingParams", "SitingResult", "correlation_matrix", "site_selection_run", "siting_tables"]
+__all__ = ["SitingParams", "SitingResult", "correlation_matrix", "site_selection_run", "siting_tables"]

@@ -15,7 +15,7 @@ SCALES = ("sf0.001", "sf0.01", "odd")
 # interpolated 90th percentile.  Spark interpolates as (1 - f) * lo + f * hi
 # and DuckDB as lo + f * (hi - lo); the last bit differs and the strict
 # "above the percentile" test flips for that row.
-FLOAT_THRESHOLD_CASES = {("basis_extreme_episodes", "odd"), ("location_features", "odd")}
+FLOAT_THRESHOLD_CASES = {("basis_extreme_episodes", "odd"), ("location_features", "odd"), ("training_set", "odd")}
 
 
 @pytest.mark.parametrize("scale", SCALES)
