@@ -15,13 +15,19 @@ series gives exactly zero variance; min/max per pair decide "constant" exactly.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The block reducer below runs in Python workers.  Shipping this module's
+# functions by value lets executors run them without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _STATS_SCHEMA = (
     "location_a string, location_b string, n long, sa double, sb double, saa double, "
     "sbb double, sab double, mina double, maxa double, minb double, maxb double"
