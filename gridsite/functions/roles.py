@@ -2,7 +2,7 @@
 
 Price reports arrive with differently named columns.  Each role has an ordered
 list of case-insensitive aliases; the first alias found among the source
-columns wins.  Resolution happens once on the driver from ``df.columns``.
+columns wins.  Resolution happens once on the Spark driver from ``df.columns``.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 The regression has twelve features, so the fit needs only the sufficient
 statistics of [1, z, y]: one distributed aggregation produces a 14 x 14
-moment matrix per group, and the tiny solve runs on the driver.  No row of
+moment matrix per group, and the tiny solve runs on the Spark driver.  No row of
 the training table is collected.
 """
 
@@ -135,7 +135,7 @@ def fit(m: np.ndarray, model: str, reg_alpha: float, l1_ratio: float | None) ->
 
 
 def weights_frame(spark: SparkSession, weights: dict[tuple, np.ndarray], by: Sequence[str] = (), by_types: Sequence[str] = ()) -> DataFrame:
-    """(group..., position, feature, weight) rows from driver-side weights."""
+    """(group..., position, feature, weight) rows from weights solved on the Spark driver."""
     rows = [
         (*key, i + 1, f, float(w[i]))
         for key, w in weights.items()

@@ -5,7 +5,7 @@ paired with every scenario whose date range covers them (the scenario table
 is small and its size is checked before it is broadcast), and ``scenario_id``
 becomes an extra key of every step: features, label, model moments, hurdle,
 downside, correlation, shortlist and triples are all computed per scenario
-in the same stages.  The driver only sees one 14 x 14 moment matrix and one
+in the same stages.  The Spark driver only sees one 14 x 14 moment matrix and one
 cadence value per scenario.
 
 Status, checked in this order: 'bad_model' (model not exactly 'ridge' or

@@ -10,7 +10,7 @@
 Shuffles: the panel is shuffled once by (location, day) for the ordered
 features and once by ts for the hub join; everything after the features is
 per-location or smaller.  Only the 14 x 14 moment matrix, the twelve weights,
-a handful of scalars and the export column names reach the driver.
+a handful of scalars and the export column names reach the Spark driver.
 """
 
 from __future__ import annotations
