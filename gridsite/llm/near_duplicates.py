@@ -7,8 +7,9 @@ are candidates; a collision-corrected estimate from the sketches and then the
 exact similarity of the full sets confirm a link.  Groups are what links join.
 
 Copies with equal sets are taken together first.  In each band the documents
-are compared with one of them, not with each other, and only those that this
-leaves in different groups are compared pair by pair.
+are compared with one of them, not with each other, in turns with other ones as
+long as many links are found.  Only those left in different groups are compared
+pair by pair.
 """
 
 from __future__ import annotations
@@ -180,6 +181,15 @@ def connected(edges: DataFrame) -> DataFrame:
         edges = ends.select(F.col("_a").alias("a"), F.col("_b").alias("b")).where("a <> b").distinct()
 
 
+def joined_groups(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` (band, id, component) after the links (a, b) have joined components."""
+    of = placed.select("id", "component").distinct()
+    ends = links.join(of.toDF("a", "_a"), "a").join(of.toDF("b", "_b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+    moved = connected(ends.distinct()).toDF("component", "_to")
+    joined = placed.join(moved, "component", "left").select("band", "id", F.coalesce("_to", "component").alias("component"))
+    return joined.checkpoint()
+
+
 def group_near_duplicates(
     df: DataFrame, *, min_percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -196,20 +206,26 @@ def group_near_duplicates(
         members.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
         .select("id", F.explode("bands").alias("band"))
     )
-    hubs = bands.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("_last")).where("hub <> _last")
-    shared = bands.join(hubs.select("band", "hub"), "band").checkpoint()
-    stars = shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = confirmed(stars, df, id_col, text_col, min_percent).checkpoint()
-    groups = connected(links)
-
-    placed = shared.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("band").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).where("_x <> _y")
-    rest = placed.join(split.select("band"), "band", "left_semi")
-    others = rest.toDF("band", "b", "_component")
-    apart = rest.join(others, "band").where("component < _component").select(F.col("id").alias("a"), "b").distinct()
-    apart = apart.join(stars, (apart["a"] == stars["a"]) & (apart["b"] == stars["b"]), "left_anti")
-    more = confirmed(apart, df, id_col, text_col, min_percent)
-    groups = connected(links.union(more).checkpoint())
+    crowded = bands.groupBy("band").agg(F.min("id").alias("_x"), F.max("id").alias("_y")).where("_x <> _y").select("band")
+    shared = bands.join(crowded, "band").withColumn("component", F.col("id")).checkpoint()
+
+    turn = 0
+    while True:  # each turn compares what is still apart in a band with one of its documents
+        hub = F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("hub")
+        split = shared.groupBy("band").agg(hub, F.min("component").alias("_x"), F.max("component").alias("_y")).where("_x <> _y")
+        met = shared.join(split.select("band", "hub"), "band").where("component <> hub.component")
+        pairs = met.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
+        links = confirmed(pairs, df, id_col, text_col, min_percent).checkpoint()
+        shared, turn = joined_groups(shared, links), turn + 1
+        if 10 * links.count() <= pairs.count():
+            break
+
+    # what no turn could join is compared pair by pair
+    split = shared.groupBy("band").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).where("_x <> _y")
+    rest = shared.join(split.select("band"), "band", "left_semi")
+    apart = rest.join(rest.toDF("band", "b", "_component"), "band").where("component < _component")
+    links = confirmed(apart.select(F.col("id").alias("a"), "b").distinct(), df, id_col, text_col, min_percent).checkpoint()
+    groups = joined_groups(shared, links).select("id", "component").distinct()
 
     of_sets = copies.join(groups, copies["first"] == groups["id"], "left").select(
         "set_key", "n_shingles", F.coalesce("component", "first").alias("component")
