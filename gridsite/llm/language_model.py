@@ -175,7 +175,15 @@ def fit_model(
     network.  Both bounds hold at any corpus size.
     """
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    frequent = counts.orderBy(F.col("word") != 0, F.desc("n"), "word").limit(max_words).toPandas()
+    # counts in steps of an eighth of a power of two: the lowest step down to which the words fit
+    step = F.floor(8 * F.log2("n")).cast("int")
+    lowest, fit = 0, 0
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        fit += row["count"]
+        if fit >= max_words:
+            lowest = row["step"] + 1
+            break
+    frequent = counts.where((step >= lowest) | (F.col("word") == 0)).toPandas()
     words = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     words, n = words[order], frequent["n"].to_numpy(np.int64)[order]
