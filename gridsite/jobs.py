@@ -10,9 +10,10 @@ parameters a data team would set for these tables.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from gridsite.functions.prices import parse_delivery_date
 from gridsite.operators import approx as AP
 from gridsite.operators import basis as B
 from gridsite.operators import correlation as C
@@ -52,9 +53,15 @@ def panel(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_prices(rows(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _span(r: DataFrame) -> Row:
+    """First and last readable delivery date, as text."""
+    day = parse_delivery_date("deliveryDate")
+    return r.select(F.min(day).cast("string").alias("lo"), F.max(day).cast("string").alias("hi")).first()
+
+
 def _siting(spark: SparkSession, folder: str) -> SI.SitingResult:
     r = rows(spark, folder)
-    span = r.select(F.min("deliveryDate").alias("lo"), F.max("deliveryDate").alias("hi")).first()
+    span = _span(r)
     return SI.siting_tables(r, span["lo"], span["hi"], None, SI.SitingParams(hub=HUB))
 
 
@@ -66,7 +73,7 @@ def _listed(spark: SparkSession, folder: str, list_name: str) -> list[str]:
 # --- ingest and cleaning -------------------------------------------------
 
 def normalize_prices_job(spark, folder):
-    return panel(spark, folder)
+    return normalize_prices(rows(spark, folder))
 
 
 def price_row_quarantine_job(spark, folder):
@@ -329,7 +336,7 @@ def site_selection_run_job(spark, folder):
     from gridsite.session import fresh_dir
 
     r = rows(spark, folder)
-    span = r.select(F.min("deliveryDate").alias("lo"), F.max("deliveryDate").alias("hi")).first()
+    span = _span(r)
     return SI.site_selection_run(
         r, span["lo"], span["hi"], None, SI.SitingParams(hub=HUB), out_dir=fresh_dir(spark, "site-selection")
     )

@@ -120,7 +120,7 @@ def basis_correlation(cells: DataFrame, by: Sequence[str] = (), block: Column |
     reduced in one task (default: calendar date of ts).
     """
     block = F.to_date("ts") if block is None else block
-    shift = cells.groupBy(*by, "location").agg(F.min("basis").alias("_shift"))
+    shift = cells.groupBy(*by, "location").agg(F.percentile_approx("basis", 0.5).alias("_shift"))
     shifted = cells.join(shift, on=[*by, "location"]).select(
         *by,
         block.alias("_block"),
@@ -149,8 +149,10 @@ def basis_correlation(cells: DataFrame, by: Sequence[str] = (), block: Column |
     cov = F.col("n") * F.col("sab") - F.col("sa") * F.col("sb")
     va = F.col("n") * F.col("saa") - F.col("sa") * F.col("sa")
     vb = F.col("n") * F.col("sbb") - F.col("sb") * F.col("sb")
-    defined = (n >= 2) & (F.col("mina") < F.col("maxa")) & (F.col("minb") < F.col("maxb"))
-    rho = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb))))
+    # series that differ only by rounding can have a computed variance of 0 or less
+    defined = (n >= 2) & (F.col("mina") < F.col("maxa")) & (F.col("minb") < F.col("maxb")) & (va > 0) & (vb > 0)
+    exact = F.try_divide(cov, F.sqrt(va) * F.sqrt(vb))
+    rho = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), exact)))
     return pairs.select(*by, "location_a", "location_b", n.alias("n"), rho.alias("rho"))
 
 

@@ -27,7 +27,7 @@ def _timestamp(raw: DataFrame, roles: dict[str, str | None]) -> Column:
         dtype = dict(raw.dtypes)[roles["timestamp"]]
         if dtype.startswith("timestamp"):
             return c.cast("timestamp_ntz")
-        return F.try_to_timestamp(c.cast("string")).cast("timestamp_ntz")
+        return c.cast("string").try_cast("timestamp_ntz")
     date = parse_delivery_date(roles["date"])
     hour = F.col(roles["hour"]) if roles["hour"] else F.lit(0)
     interval = F.col(roles["interval"]) if roles["interval"] else F.lit(1)

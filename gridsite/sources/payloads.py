@@ -65,9 +65,10 @@ def decoded_rows(payloads: DataFrame) -> DataFrame:
         "*",
         _as_list(F.col("_env.data")).alias("_data"),
         F.from_json(F.col("_env._embedded"), "map<string,string>").alias("_emb"),
-        F.transform(F.from_json(F.col("_env.fields"), "array<struct<name:string>>"), lambda s: s["name"]).alias(
-            "_names"
-        ),
+        F.filter(
+            F.transform(F.from_json(F.col("_env.fields"), "array<struct<name:string>>"), lambda s: s["name"]),
+            lambda name: name.isNotNull(),
+        ).alias("_names"),
     )
     emb_lists = F.filter(
         F.transform(F.map_values(F.col("_emb")), lambda v: _as_list(v)), lambda a: F.coalesce(F.size(a), F.lit(0)) > 0
@@ -208,7 +209,7 @@ def payload_prices(payloads: DataFrame) -> DataFrame:
     hour = F.when(F.col("_role_hour").isNull(), F.lit(0)).otherwise(cell("hour").try_cast("int"))
     interval = F.when(F.col("_role_interval").isNull(), F.lit(1)).otherwise(cell("interval").try_cast("int"))
     composed = compose_timestamp(parse_delivery_date(cell("date")), hour, interval)
-    ts = F.when(F.col("_role_timestamp").isNotNull(), F.try_to_timestamp(ts_text).cast("timestamp_ntz")).otherwise(
+    ts = F.when(F.col("_role_timestamp").isNotNull(), ts_text.try_cast("timestamp_ntz")).otherwise(
         composed
     )
     out = r.select(
