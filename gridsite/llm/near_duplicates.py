@@ -7,9 +7,9 @@ are candidates; a collision-corrected estimate from the sketches and then the
 exact similarity of the full sets confirm a link.  Groups are what links join.
 
 Copies with equal sets are taken together first.  In each band the documents
-are compared with one of them, not with each other, in turns with other ones as
-long as many links are found.  Only those left in different groups are compared
-pair by pair.
+are compared with one of them, its hub, which joins most of a large group.
+Those left in different groups are compared in blocks of bounded size, each
+with matrix products inside one task.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from gridsite.sources.reports import read_table
 BANDS, ROWS = 24, 4
 REGISTERS = BANDS * ROWS
 VALUE_BITS, MANTISSA_BITS = 40, 10
+#: Shingles in a block of documents, and how many a document counts for at least.
+BLOCK_SHINGLES, LEAST_SHINGLES = 1_000_000, 4_000
 
 
 def shingle_sets(texts: list[str], width: int = 2) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -120,10 +122,9 @@ def sketch_documents(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return texts.mapInArrow(run, f"id {kind}, n_shingles long, set_key long, bands array<long>")
 
 
-def confirmed(pairs: DataFrame, df: DataFrame, id_col: str, text_col: str, min_percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets are similar enough."""
+def full_sets(needed: DataFrame, df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Sketch and whole shingle set of the documents whose id is among those needed."""
     kind = df.schema[id_col].dataType.simpleString()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(needed, "id", "left_semi")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +136,14 @@ def confirmed(pairs: DataFrame, df: DataFrame, id_col: str, text_col: str, min_p
                     [ids, pa.array(codes), pa.array([s.tobytes() for s in sets])], names=["id", "sketch", "shingles"]
                 )
 
-    sets = texts.mapInArrow(full, f"id {kind}, sketch binary, shingles binary")
+    return texts.mapInArrow(full, f"id {kind}, sketch binary, shingles binary")
+
+
+def confirmed(pairs: DataFrame, df: DataFrame, id_col: str, text_col: str, min_percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets are similar enough."""
+    kind = df.schema[id_col].dataType.simpleString()
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = full_sets(needed, df, id_col, text_col)
     # five standard deviations of the estimate below the limit
     least = min_percent / 100 - 5 * (min_percent / 100 * (1 - min_percent / 100) / REGISTERS) ** 0.5
 
@@ -159,6 +167,72 @@ def confirmed(pairs: DataFrame, df: DataFrame, id_col: str, text_col: str, min_p
     return joined.mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def linked_sets(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
+    """For each set, the place of the first one that links of similar sets lead to."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = found[column] > 1
+    owner, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(found > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both, width = np.zeros((len(sets), len(sets))), 4096
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        low, high = np.searchsorted(column, [start, start + width])
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[owner[low:high], column[low:high] - start] = 1
+        both += holds @ holds.T
+    alike = 100 * both >= min_percent * (sizes[:, None] + sizes[None, :] - both)
+    np.fill_diagonal(alike, True)
+    first = np.arange(len(sets))
+    while True:
+        nearer = np.where(alike, first[None, :], len(sets)).min(axis=1)
+        if (nearer == first).all():
+            return first
+        first = nearer
+
+
+def linked_in_blocks(
+    rest: DataFrame, df: DataFrame, id_col: str, text_col: str, min_percent: int
+) -> DataFrame:
+    """Links (a, b) that join different components of a band; ``rest`` has band, id, n_shingles, component.
+
+    The largest component of a band and the other documents are dealt into
+    blocks.  Every block of the others meets all blocks, in a task for each two.
+    A document comes back with one that it is linked to, not with all of them.
+    """
+    kind = df.schema[id_col].dataType.simpleString()
+    weight = F.sum(F.greatest("n_shingles", F.lit(LEAST_SHINGLES))).alias("weight")
+    parts = rest.groupBy("band", "component").agg(F.count("*").alias("n"), weight, F.bit_xor(F.xxhash64("id")).alias("docs"))
+    largest = F.max_by(F.struct("component", "weight"), F.struct("n", "component"))
+    bands = (
+        parts.groupBy("band")
+        .agg(largest.alias("main"), F.sum("weight").alias("weight"), F.sum("n").alias("n"), F.bit_xor("docs").alias("docs"))
+        .where("weight > main.weight")
+        .dropDuplicates(["docs", "n"])  # bands of the same documents
+        .select(
+            "band",
+            F.col("main.component").alias("main"),
+            F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK_SHINGLES).alias("others"),
+            F.ceil(F.col("main.weight") / BLOCK_SHINGLES).alias("mains"),
+        )
+    )
+    in_main, deal = F.col("component") == F.col("main"), F.xxhash64("id", F.lit("block"))
+    block = F.when(in_main, F.col("others") + F.pmod(deal, "mains")).otherwise(F.pmod(deal, "others"))
+    meets = F.sequence(F.lit(0).cast("long"), F.col("others") + F.when(in_main, 0).otherwise(F.col("mains")) - 1)
+    dealt = rest.join(bands, "band").select("band", "id", block.alias("block"), F.explode(meets).alias("other"))
+    dealt = dealt.select("band", "id", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+
+    def link(block: pa.Table) -> pa.Table:
+        first = linked_sets([np.frombuffer(s, np.uint64) for s in block.column("shingles").to_pylist()], min_percent)
+        moved = np.flatnonzero(first != np.arange(len(first)))
+        ids = block.column("id").combine_chunks()
+        return pa.table({"a": ids.take(pa.array(moved)), "b": ids.take(pa.array(first[moved]))})
+
+    sets = full_sets(rest.join(bands, "band", "left_semi").select("id").distinct(), df, id_col, text_col)
+    blocks = dealt.join(sets.select("id", "shingles"), "id")
+    return blocks.groupBy("band", "one", "two").applyInArrow(link, f"a {kind}, b {kind}").distinct()
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Smallest id reachable from each end of the edges (a, b): id, component.
 
@@ -181,15 +255,6 @@ def connected(edges: DataFrame) -> DataFrame:
         edges = ends.select(F.col("_a").alias("a"), F.col("_b").alias("b")).where("a <> b").distinct()
 
 
-def joined_groups(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """``placed`` (band, id, component) after the links (a, b) have joined components."""
-    of = placed.select("id", "component").distinct()
-    ends = links.join(of.toDF("a", "_a"), "a").join(of.toDF("b", "_b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
-    moved = connected(ends.distinct()).toDF("component", "_to")
-    joined = placed.join(moved, "component", "left").select("band", "id", F.coalesce("_to", "component").alias("component"))
-    return joined.checkpoint()
-
-
 def group_near_duplicates(
     df: DataFrame, *, min_percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -204,28 +269,18 @@ def group_near_duplicates(
     copies = members.where("set_key IS NOT NULL AND id IS NOT NULL").groupBy("set_key", "n_shingles").agg(F.min("id").alias("first"))
     bands = (
         members.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
-        .select("id", F.explode("bands").alias("band"))
+        .select("id", "n_shingles", F.explode("bands").alias("band"))
     )
-    crowded = bands.groupBy("band").agg(F.min("id").alias("_x"), F.max("id").alias("_y")).where("_x <> _y").select("band")
-    shared = bands.join(crowded, "band").withColumn("component", F.col("id")).checkpoint()
-
-    turn = 0
-    while True:  # each turn compares what is still apart in a band with one of its documents
-        hub = F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("hub")
-        split = shared.groupBy("band").agg(hub, F.min("component").alias("_x"), F.max("component").alias("_y")).where("_x <> _y")
-        met = shared.join(split.select("band", "hub"), "band").where("component <> hub.component")
-        pairs = met.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
-        links = confirmed(pairs, df, id_col, text_col, min_percent).checkpoint()
-        shared, turn = joined_groups(shared, links), turn + 1
-        if 10 * links.count() <= pairs.count():
-            break
-
-    # what no turn could join is compared pair by pair
-    split = shared.groupBy("band").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).where("_x <> _y")
-    rest = shared.join(split.select("band"), "band", "left_semi")
-    apart = rest.join(rest.toDF("band", "b", "_component"), "band").where("component < _component")
-    links = confirmed(apart.select(F.col("id").alias("a"), "b").distinct(), df, id_col, text_col, min_percent).checkpoint()
-    groups = joined_groups(shared, links).select("id", "component").distinct()
+    hubs = bands.groupBy("band").agg(F.min_by("id", F.xxhash64("id")).alias("hub"), F.count("*").alias("_n")).where("_n > 1")
+    shared = bands.join(hubs.drop("_n"), "band").where("id <> hub").checkpoint()
+    pairs = shared.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    near_hubs = connected(confirmed(pairs, df, id_col, text_col, min_percent).checkpoint())
+
+    # documents of a band that no hub has joined can still be linked with each other
+    placed = shared.join(near_hubs, "id", "left")
+    rest = placed.select("band", "id", "n_shingles", F.coalesce("component", "id").alias("component")).checkpoint()
+    links = linked_in_blocks(rest, df, id_col, text_col, min_percent)
+    groups = connected(near_hubs.toDF("a", "b").union(links).checkpoint())
 
     of_sets = copies.join(groups, copies["first"] == groups["id"], "left").select(
         "set_key", "n_shingles", F.coalesce("component", "first").alias("component")

@@ -91,7 +91,8 @@ def test_pieces_decode_to_the_text(docs):
     assert found[0].n_pieces == found[1].n_pieces == 0
 
 
-def test_near_duplicates_equal_brute_force(docs):
+def brute_force_groups(docs):
+    """Shingle set and smallest linked id of every document, from comparing all pairs."""
     sets = {}
     for r in docs.collect():
         w = (r.text or "").lower().split()
@@ -102,6 +103,11 @@ def test_near_duplicates_equal_brute_force(docs):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
+    return sets, group
+
+
+def test_near_duplicates_equal_brute_force(docs):
+    sets, group = brute_force_groups(docs)
     found = rows(near_duplicates.group_near_duplicates(docs))
     assert {i: r.component_id for i, r in found.items()} == group
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
@@ -109,6 +115,22 @@ def test_near_duplicates_equal_brute_force(docs):
     assert kept.columns == docs.columns and kept.count() == len(set(group.values()))
 
 
+def test_near_duplicates_around_the_limit(spark, monkeypatch):
+    """Edited copies of one text, many of them just too different from all others, dealt into several blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 60_000)
+    draw, base, texts = random.Random(5), words(7, 120).split(), []
+    for i in range(150):
+        copy = list(base)
+        for at in draw.sample(range(120), draw.choice([1, 3, 5, 7, 9])):
+            copy[at] = f"edit{i}x{at}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    _, group = brute_force_groups(docs)
+    assert 10 < len(set(group.values())) < 140
+    found = rows(near_duplicates.group_near_duplicates(docs))
+    assert {i: r.component_id for i, r in found.items()} == group
+
+
 def test_repeated_windows_and_boilerplate(spark):
     text = "a b c x a b c\nfoot\nfoot"
     report = rows(quality.quality_report(spark.createDataFrame([(1, text, "h"), (2, None, None)], "doc_id long, text string, source string")))
