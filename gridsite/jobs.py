@@ -328,7 +328,11 @@ def universe_summary_job(spark, folder):
 
 
 def candidate_list_build_job(spark, folder):
-    return U.candidate_list(rows(spark, folder))
+    """The candidate list, also written as text."""
+    from gridsite.plans.candidates import build_candidate_list
+    from gridsite.session import fresh_dir
+
+    return build_candidate_list(rows(spark, folder), fresh_dir(spark, "candidate-list"))
 
 
 def site_selection_run_job(spark, folder):
