@@ -77,6 +77,16 @@ def test_upsert_resumes(spark, scratch_dir):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
+def test_upsert_merges_rows_that_land_late(spark, scratch_dir):
+    rows = read_table(spark, data_dir("sf0.001"), "spp_rows")
+    early, late = rows.where("row_no % 3 > 0"), rows.where("row_no % 3 = 0")
+    whole = sorted(upsert_price_history(rows, os.path.join(scratch_dir, "whole")).collect())
+    for name, second in (("all", rows), ("late", late)):
+        table = os.path.join(scratch_dir, name)
+        assert upsert_price_history(early, table).count() < len(whole)
+        assert sorted(upsert_price_history(second, table).collect()) == whole
+
+
 def test_site_selection_writes_committed_outputs(spark, scratch_dir):
     rows = read_table(spark, data_dir("sf0.001"), "spp_rows")
     out = os.path.join(scratch_dir, "siting")
