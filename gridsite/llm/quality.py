@@ -16,6 +16,8 @@ from gridsite.sources.reports import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+#: Windows of words that a text is compared by, and how many of them choose the texts to compare it with.
+SKETCH, HUBS = 64, 12
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -88,16 +90,78 @@ def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
 
-def depleted_documents(
-    docs: DataFrame, *, max_line_share: float = 0.2, min_line_documents: int = 20, max_removed_share: float = 0.7
-) -> DataFrame:
+def text_sketch(text: Column, width: int = 3) -> Column:
+    """The ``SKETCH`` smallest hashes of the different windows of ``width`` words."""
+
+    def smallest(words: Column) -> Column:
+        windows = F.transform(words, lambda w, i: F.hash(w, *(F.get(words, i + k) for k in range(1, width))))
+        return F.slice(F.sort_array(F.array_distinct(windows)), 1, SKETCH)
+
+    return let(split_words(F.lower(text)), smallest)
+
+
+def near_copies(a: Column, b: Column, min_percent: int = 70) -> Column:
+    """Whether at least ``min_percent`` of two texts' windows are in both, judged by the smallest of them all."""
+    return let(
+        F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH),
+        lambda both: 100 * F.size(F.array_intersect(F.array_intersect(both, a), b)) >= min_percent * F.size(both),
+    )
+
+
+def copy_groups(texts: DataFrame) -> DataFrame:
+    """The first near copy of each text that has one before it: _host, _copy, _group.
+
+    ``texts`` has _host, _copy and _sketch.  A text is compared with up to
+    ``HUBS`` others: for each of its smallest windows, the first text of its
+    host that has this window among its own smallest.
+    """
+    windows = texts.select("_host", "_copy", F.explode(F.slice("_sketch", 1, HUBS)).alias("_window"))
+    hubs = windows.groupBy("_host", "_window").agg(F.min("_copy").alias("_group"))
+    pairs = windows.join(hubs, ["_host", "_window"]).where("_group < _copy").select("_host", "_copy", "_group").distinct()
+    first = texts.select("_host", F.col("_copy").alias("_group"), F.col("_sketch").alias("_first"))
+    return (
+        pairs.join(texts, ["_host", "_copy"])
+        .join(first, ["_host", "_group"])
+        .where(near_copies(F.col("_sketch"), F.col("_first")))
+        .groupBy("_host", "_copy")
+        .agg(F.min("_group").alias("_group"))
+    )
+
+
+def common_lines(docs: DataFrame, lines: DataFrame, max_line_documents: int) -> DataFrame:
+    """The lines that stand in more than ``max_line_documents`` different texts of a host: _host, line.
+
+    Exact and near copies of a text count once, so that a group of them isn't
+    taken for boilerplate.
+    """
+    held = lines.select("_host", "line", "_copy").distinct()
+    often = held.groupBy("_host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_line_documents)
+    held = held.join(often, ["_host", "line"], "left_semi").checkpoint()
+    texts = (
+        docs.select("_host", F.xxhash64("_text").alias("_copy"), text_sketch(F.col("_text")).alias("_sketch"))
+        .join(held.select("_host", "_copy").distinct(), ["_host", "_copy"], "left_semi")
+        .dropDuplicates(["_host", "_copy"])
+        .checkpoint()
+    )
+    return (
+        held.join(copy_groups(texts), ["_host", "_copy"], "left")
+        .select("_host", "line", F.coalesce("_group", "_copy").alias("_group"))
+        .distinct()
+        .groupBy("_host", "line")
+        .agg(F.count("*").alias("texts"))
+        .where(F.col("texts") > max_line_documents)
+        .select("_host", "line")
+        .checkpoint()
+    )
+
+
+def depleted_documents(docs: DataFrame, *, max_line_documents: int = 20, max_removed_share: float = 0.7) -> DataFrame:
     """Keys of the documents that consist mostly of their host's boilerplate lines.
 
     ``docs`` has _key, _host and _text.  A line, its case and white space
-    normalised, is over the limit when more than ``max_line_share`` of the
-    host's documents, and more than ``min_line_documents``, could have it by
-    the number of different texts that it stands in: exact copies of a text
-    count once.  A document is depleted when such lines hold more than
+    normalised, is over the limit when it stands in more than
+    ``max_line_documents`` different texts of the host, whatever the host's
+    size.  A document is depleted when such lines hold more than
     ``max_removed_share`` of its characters.
     """
     lines = docs.select(
@@ -115,19 +179,8 @@ def depleted_documents(
         ).alias("at", "_line"),
     ).select("_key", "_host", "_copy", "at", "_line.*")
     lines = lines.where("chars > 0")
-    hosts = docs.groupBy("_host").agg(F.count("*").alias("documents"))
-    common = (
-        lines.select("_host", "line", "_copy")
-        .distinct()
-        .groupBy("_host", "line")
-        .agg(F.count("*").alias("texts"))
-        .where(F.col("texts") > min_line_documents)
-        .join(hosts, "_host")
-        .where(F.col("texts") > max_line_share * F.col("documents"))
-        .select("_host", "line")
-    )
     removed = (
-        lines.join(common, ["_host", "line"])
+        lines.join(common_lines(docs, lines, max_line_documents), ["_host", "line"])
         .groupBy("_key", "at")
         .agg(F.max("chars").alias("chars"))
         .groupBy("_key")

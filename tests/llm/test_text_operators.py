@@ -142,6 +142,17 @@ def test_repeated_windows_and_boilerplate(spark):
     assert [kept[i].kept for i in range(60)] == [i >= 30 for i in range(60)]
 
 
+def test_boilerplate_limit_holds_for_large_hosts_and_spares_near_copies(spark):
+    menu, story = words(7, 60), [words(1000 + i, 20) for i in range(8)]
+    pages = [(i, f"{menu}\n{menu[::-1]}\n{words(i, 45)}" if i < 30 else words(i, 90), "h") for i in range(400)]
+    for i in range(400, 460):  # one story, a word of it changed in each copy
+        lines = list(story)
+        lines[i % 8] += f" edit{i}"
+        pages.append((i, "\n".join(lines), "h"))
+    kept = rows(quality.quality_report(spark.createDataFrame(pages, "doc_id long, text string, source string")))
+    assert [i for i in range(460) if not kept[i].kept] == list(range(30))
+
+
 def test_license_phrases_and_edited_notice(spark):
     notice = next(iter(licenses.NOTICES)).replace("any person", "every person")
     texts = [(1, "See CC BY-NC, the Apache License; apache\nlicense"), (2, notice.upper()), (3, None), (4, "license apache")]
