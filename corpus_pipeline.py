@@ -20,7 +20,7 @@ from gridsite.sources.reports import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules, without boilerplate lines."""
     return keep_good_documents(docs)
 
 

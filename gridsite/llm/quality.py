@@ -155,14 +155,13 @@ def common_lines(docs: DataFrame, lines: DataFrame, max_line_documents: int) ->
     )
 
 
-def depleted_documents(docs: DataFrame, *, max_line_documents: int = 20, max_removed_share: float = 0.7) -> DataFrame:
-    """Keys of the documents that consist mostly of their host's boilerplate lines.
+def boilerplate_lines(docs: DataFrame, max_line_documents: int = 20) -> DataFrame:
+    """Where documents have lines over their host's limit: _key, at (from 0) and chars.
 
     ``docs`` has _key, _host and _text.  A line, its case and white space
     normalised, is over the limit when it stands in more than
     ``max_line_documents`` different texts of the host, whatever the host's
-    size.  A document is depleted when such lines hold more than
-    ``max_removed_share`` of its characters.
+    size.
     """
     lines = docs.select(
         "_key",
@@ -179,15 +178,33 @@ def depleted_documents(docs: DataFrame, *, max_line_documents: int = 20, max_rem
         ).alias("at", "_line"),
     ).select("_key", "_host", "_copy", "at", "_line.*")
     lines = lines.where("chars > 0")
-    removed = (
+    return (
         lines.join(common_lines(docs, lines, max_line_documents), ["_host", "line"])
         .groupBy("_key", "at")
         .agg(F.max("chars").alias("chars"))
-        .groupBy("_key")
-        .agg(F.sum("chars").alias("removed"))
     )
+
+
+def is_depleted(removed: Column, chars: Column, max_removed_share: float = 0.7) -> Column:
+    """Whether the lines over the limit hold most of a document's characters."""
+    return removed > max_removed_share * chars
+
+
+def depleted_documents(docs: DataFrame) -> DataFrame:
+    """Keys of the documents that consist mostly of their host's boilerplate lines."""
+    removed = boilerplate_lines(docs).groupBy("_key").agg(F.sum("chars").alias("removed"))
     sizes = docs.select("_key", F.char_length("_text").alias("chars")).distinct()
-    return removed.join(sizes, "_key").where(F.col("removed") > max_removed_share * F.col("chars")).select("_key")
+    return removed.join(sizes, "_key").where(is_depleted(F.col("removed"), F.col("chars"))).select("_key")
+
+
+def without_lines(text: Column, places: Column) -> Column:
+    """The text without its lines at ``places``, counted from 0."""
+
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    return let(F.split(text, "\n"), rest)
 
 
 def _keyed(df: DataFrame, id_col: str, text_col: str, host_col: str) -> list[Column]:
@@ -224,7 +241,10 @@ def quality_report(
 def keep_good_documents(
     df: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
 ) -> DataFrame:
-    """The rows of ``df`` that pass all rules, with the columns they came with."""
+    """The rows of ``df`` that pass all rules, their texts without the host's boilerplate lines.
+
+    All other columns stay as they came.
+    """
     row = F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("_row")
     keyed = df.select(row, *_keyed(df, id_col, text_col, host_col))
     rules = text_rules(F.col("_text"))
@@ -233,7 +253,14 @@ def keep_good_documents(
         .select("_row", "_key", "_counts.*")
         .where(~base_failed())
     )
-    return passed.join(depleted_documents(keyed), "_key", "left_anti").select("_row.*")
+    removed = boilerplate_lines(keyed).groupBy("_key").agg(F.sum("chars").alias("_removed"), F.collect_list("at").alias("_places"))
+    text = F.col(f"_row.`{text_col}`")
+    cleaned = F.when(F.col("_places").isNull(), text).otherwise(without_lines(text, F.col("_places")))
+    return (
+        passed.join(removed, "_key", "left")
+        .where(F.col("_removed").isNull() | ~is_depleted(F.col("_removed"), F.char_length(text)))
+        .select(*(cleaned.alias(c) if c == text_col else F.col(f"_row.`{c}`") for c in df.columns))
+    )
 
 
 def quality_report_job(spark: SparkSession, folder: str) -> DataFrame:

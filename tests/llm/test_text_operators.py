@@ -153,6 +153,17 @@ def test_boilerplate_limit_holds_for_large_hosts_and_spares_near_copies(spark):
     assert [i for i in range(460) if not kept[i].kept] == list(range(30))
 
 
+def test_kept_documents_lose_their_boilerplate_lines(spark):
+    own = [words(i, 90) for i in range(30)]
+    pages = [(i, f"Home | About\n{text}\n\nhome |  about\nend {i}", "h", i * 2) for i, text in enumerate(own)]
+    pages.append((30, f"Home | About\n{words(30, 90)}", "other", 60))
+    df = spark.createDataFrame(pages, "doc_id long, text string, source string, extra int")
+    kept = quality.keep_good_documents(df)
+    assert kept.columns == df.columns
+    found = {r.doc_id: (r.text, r.extra) for r in kept.collect()}
+    assert found == {i: (f"{text}\n\nend {i}", i * 2) for i, text in enumerate(own)} | {30: (pages[30][1], 60)}
+
+
 def test_license_phrases_and_edited_notice(spark):
     notice = next(iter(licenses.NOTICES)).replace("any person", "every person")
     texts = [(1, "See CC BY-NC, the Apache License; apache\nlicense"), (2, notice.upper()), (3, None), (4, "license apache")]
