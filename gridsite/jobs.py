@@ -19,7 +19,6 @@ from gridsite.operators import basis as B
 from gridsite.operators import correlation as C
 from gridsite.operators import features as FT
 from gridsite.operators import model as M
-from gridsite.operators import portfolio as P
 from gridsite.operators import quality as Q
 from gridsite.operators import risk as R
 from gridsite.operators import series as S
@@ -59,10 +58,10 @@ def _span(r: DataFrame) -> Row:
     return r.select(F.min(day).cast("string").alias("lo"), F.max(day).cast("string").alias("hi")).first()
 
 
-def _siting(spark: SparkSession, folder: str) -> SI.SitingResult:
+def _siting(spark: SparkSession, folder: str) -> SI.Siting:
     r = rows(spark, folder)
     span = _span(r)
-    return SI.siting_tables(r, span["lo"], span["hi"], None, SI.SitingParams(hub=HUB))
+    return SI.Siting(r, span["lo"], span["hi"], None, SI.SitingParams(hub=HUB))
 
 
 def _listed(spark: SparkSession, folder: str, list_name: str) -> list[str]:
@@ -263,8 +262,7 @@ def fit_ridge_job(spark, folder):
 
 
 def fit_elastic_net_job(spark, folder):
-    t = _siting(spark, folder)
-    m = M.moment_matrices(t.z)[()]
+    m = _siting(spark, folder).moments
     return M.weights_frame(spark, {(): M.solve_elastic_net(m, 1.0, M.DEFAULT_L1_RATIO)})
 
 
@@ -293,8 +291,7 @@ def best_portfolio_job(spark, folder):
 
 
 def global_best_portfolio_job(spark, folder):
-    t = _siting(spark, folder)
-    return P.global_best_portfolio(t.scores, t.correlation, alpha=1.0, lam=0.5)
+    return _siting(spark, folder).global_best
 
 
 def reg_alpha_sweep_job(spark, folder):

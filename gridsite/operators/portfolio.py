@@ -122,24 +122,62 @@ def best_triple_per_group(triples: DataFrame, by: Sequence[str]) -> DataFrame:
     return best.select(*by, F.array("_b.site_1", "_b.site_2", "_b.site_3").alias("sites"), F.col("_b.objective").alias("objective"))
 
 
-def global_best_portfolio(scores: DataFrame, corr: DataFrame, alpha: float = 1.0, lam: float = 0.5) -> DataFrame:
-    """Best triple over all scored locations (no shortlist cap), found exactly.
-
-    rho lies in [-1, 1], so the penalty moves an objective by at most
-    3 * |lambda|.  The triple of the three best bases scores at least
-    B1 + B2 + B3 - 3|lambda|, and any triple holding a location with base b
-    scores at most b + B1 + B2 + 3|lambda|.  Locations with
-    b < B3 - 6|lambda| can therefore never win and are dropped before the
-    triples are enumerated; the answer is unchanged.
+def able_to_win(scores: DataFrame, alpha: float = 1.0, lam: float = 0.5) -> DataFrame:
+    """Scored locations that can be in the best triple whatever their correlations.
+
+    rho lies in [-1, 1], so the three best bases B1, B2, B3 score at least
+    B1 + B2 + B3 - 3|lambda|, and a triple with a location of base b at most
+    b + B1 + B2 + 3|lambda|.  One with b < B3 - 6|lambda| can never win.
     """
     based = with_base(scores, alpha)
     top3 = based.orderBy(F.desc("base"), F.asc("location")).limit(3).select("base").collect()
     if len(top3) < 3:
         raise TooFewCandidatesError("fewer than 3 scored locations")
-    cutoff = top3[2]["base"] - 6.0 * abs(lam) - 1e-9 * max(1.0, abs(top3[2]["base"]))
-    cand = based.where(F.col("base") >= F.lit(cutoff))
+    least = top3[2]["base"] - 6.0 * abs(lam) - _slack(top3[0]["base"], lam)
+    return based.where(F.col("base") >= F.lit(least)).select(scores.columns)
+
+
+def _slack(base: float, lam: float) -> float:
+    """Far more than rounding can move an objective."""
+    return 1e-9 * max(1.0, abs(base), abs(lam))
+
+
+def promising_pairs(ranked: DataFrame, corr: DataFrame, lam: float, least: float, top: float) -> DataFrame:
+    """Pairs of ranked locations that a triple scoring ``least`` or more can hold.
+
+    A pair is worth its bases less its own correlation penalty.  A third
+    location adds at most the best base, ``top``, and 2|lambda|.  ``corr`` has a
+    row for every pair of the locations.
+    """
+    a, b = (ranked.select(F.col("location").alias(f"location_{x}"), F.col("rank").alias(f"_r{x}"), F.col("base").alias(f"_b{x}")) for x in "ab")
+    pairs = corr.join(a, "location_a").join(b, "location_b").withColumn("rho", F.coalesce("rho", F.lit(0.0)))
+    worth = F.col("_ba") + F.col("_bb") - F.lit(float(lam)) * F.col("rho")
+    pairs = pairs.where(worth + F.lit(top + 2.0 * abs(lam)) >= F.lit(least))
+    first = F.col("_ra") < F.col("_rb")
+    return pairs.select(
+        F.when(first, F.col("location_a")).otherwise(F.col("location_b")).alias("location_a"),
+        F.when(first, F.col("location_b")).otherwise(F.col("location_a")).alias("location_b"),
+        F.least("_ra", "_rb").alias("rank_a"),
+        F.greatest("_ra", "_rb").alias("rank_b"),
+        "rho",
+    )
+
+
+def global_best_portfolio(scores: DataFrame, corr: DataFrame, alpha: float = 1.0, lam: float = 0.5, first: int = 60) -> DataFrame:
+    """Best triple over all scored locations (no shortlist cap), found exactly by branch and bound.
+
+    The best triple among the ``first`` locations by base is a score to beat.
+    With the known correlation of each pair, only pairs that can still be part
+    of a triple as good are joined into triples.  ``corr`` has a row for every
+    pair of the scored locations, as :func:`basis_correlation` gives it.
+    """
+    scores = able_to_win(scores, alpha, lam)
+    few = shortlist(scores, alpha, first)
+    start = best_triple(triple_scores(few, shortlist_pairs(few, corr), lam)).first()
+    top = with_base(scores, alpha).agg(F.max("base")).first()[0]
     # The rank is the sortable key (-base, location) itself, so candidates are
     # never gathered into one task to be numbered.
-    ranked = cand.select(F.struct((-F.col("base")).alias("nb"), "location").alias("rank"), "location", "base")
-    pairs = shortlist_pairs(ranked, corr)
+    based = with_base(scores, alpha)
+    ranked = based.select(F.struct((-F.col("base")).alias("nb"), "location").alias("rank"), "location", "base")
+    pairs = promising_pairs(ranked, corr, lam, start["objective"] - _slack(top, lam), top)
     return best_triple(triple_scores(ranked, pairs, lam))

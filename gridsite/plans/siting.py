@@ -4,8 +4,11 @@
     daily -> monthly proxy -> label y;  features + y -> training set -> z
     z -> 14x14 moments -> weights (ridge | elastic net) -> value score V
     monthly proxy -> hurdle -> shortfall -> downside D
-    basis -> pivot cells -> pairwise correlation rho
-    V, D -> base -> shortlist -> pairs -> triples -> best portfolio
+    V, D -> base -> shortlist;  their basis -> pairwise correlation rho
+    base, rho -> pairs -> triples -> best portfolio
+
+Each table is a step of :class:`Siting` and is built when it is first asked
+for, together with the steps it needs and no others.
 
 Shuffles: the panel is shuffled once by (location, day) for the ordered
 features and once by ts for the hub join; everything after the features is
@@ -17,7 +20,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +31,7 @@ from gridsite.operators import correlation as C
 from gridsite.operators import model as M
 from gridsite.operators import portfolio as P
 from gridsite.operators import risk as R
-from gridsite.operators.features import location_features
+from gridsite.operators.features import FeatureSet, location_features
 from gridsite.operators.normalize import normalize_prices
 from gridsite.sources import sinks
 from gridsite.session import ensure_checkpoint_dir
@@ -47,30 +52,6 @@ class SitingParams:
     hurdle: float | None = None
 
 
-@dataclass
-class SitingResult:
-    raw: DataFrame
-    panel: DataFrame
-    features: DataFrame
-    daily: DataFrame
-    basis: DataFrame
-    monthly: DataFrame
-    labels: DataFrame
-    training: DataFrame
-    z: DataFrame
-    weights: DataFrame
-    value: DataFrame
-    hurdle: DataFrame
-    shortfall: DataFrame
-    downside: DataFrame
-    scores: DataFrame
-    correlation: DataFrame
-    shortlist: DataFrame
-    pairs: DataFrame
-    triples: DataFrame
-    selection: DataFrame
-
-
 def _keep(df: DataFrame) -> DataFrame:
     """Keep a large row-level table reused by several later steps.
 
@@ -89,58 +70,148 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def siting_tables(
-    rows: DataFrame,
-    start: str,
-    end: str,
-    locations: Sequence[str] | None = None,
-    params: SitingParams = SitingParams(),
-    window: int | None = None,
-) -> SitingResult:
-    """Every table of the siting job, lazily, with the guards checked eagerly."""
-    if params.model not in M.MODELS:
-        raise ValueError(f"unknown model {params.model!r}; expected one of {M.MODELS}")
-    raw = ensure_hub_rows(rows, start, end, params.hub, locations)
-    panel = _keep(normalize_prices(raw))
-    fs = location_features(panel, params.hub, window=window, keep=_cut)
-    feats, daily, basis = _cut(fs.features), fs.daily, _keep(fs.basis)
-    monthly = _cut(R.monthly_spread(daily))
-    labels = R.location_label(monthly)
-    training = _cut(M.training_set(feats, labels))
-    z = _cut(M.standardize_features(training))
-    moments = M.moment_matrices(z)
-    if not moments or moments[()][0, 0] == 0:
-        raise P.TooFewCandidatesError("no location has both features and a label")
-    w = M.fit(moments[()], params.model, params.reg_alpha, params.l1_ratio)
-    weights = M.weights_frame(rows.sparkSession, {(): w})
-    value = M.value_score(z, weights)
-    monthly_t = monthly.join(training.select("location"), on="location", how="left_semi")
-    hurdle = _cut(R.revenue_hurdle(monthly_t, params.hurdle))
-    shortfall = R.monthly_shortfall(monthly_t, hurdle)
-    downside = R.cvar_downside(shortfall)
-    scores = _cut(P.site_scores(value, downside, feats))
-    corr = _cut(C.basis_correlation(C.basis_pivot_cells(basis)))
-    ranked = _cut(P.shortlist(scores, params.alpha, params.top_m))
-    pairs = _cut(P.shortlist_pairs(ranked, corr))
-    triples = P.triple_scores(ranked, pairs, params.lam)
-    best = P.best_triple(triples)
-    selection = best.crossJoin(F.broadcast(hurdle)).select(
-        "sites",
-        "objective",
-        F.lit(params.hub).alias("hub"),
-        "hurdle",
-        F.lit(float(params.alpha)).alias("alpha"),
-        F.lit(float(params.lam)).alias("lambda"),
-        F.lit(int(params.top_m)).alias("top_m"),
-        F.lit(params.model).alias("model"),
-        F.lit(float(params.reg_alpha)).alias("reg_alpha"),
-    )
-    return SitingResult(
-        raw=raw, panel=panel, features=feats, daily=daily, basis=basis, monthly=monthly, labels=labels,
-        training=training, z=z, weights=weights, value=value, hurdle=hurdle, shortfall=shortfall,
-        downside=downside, scores=scores, correlation=corr, shortlist=ranked, pairs=pairs,
-        triples=triples, selection=selection,
-    )
+class Siting:
+    """The tables of one site selection run, each built on first use.
+
+    Locations with a missing feature stay in the training set; the steps that
+    fit or apply the model fail on them.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        start: str,
+        end: str,
+        locations: Sequence[str] | None = None,
+        params: SitingParams = SitingParams(),
+        window: int | None = None,
+    ) -> None:
+        if params.model not in M.MODELS:
+            raise ValueError(f"unknown model {params.model!r}; expected one of {M.MODELS}")
+        self.params, self.window = params, window
+        self.raw = ensure_hub_rows(rows, start, end, params.hub, locations)
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        return _keep(normalize_prices(self.raw))
+
+    @cached_property
+    def _feature_set(self) -> FeatureSet:
+        return location_features(self.panel, self.params.hub, window=self.window, keep=_cut)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return _cut(self._feature_set.features)
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return self._feature_set.daily
+
+    @cached_property
+    def basis(self) -> DataFrame:
+        return _keep(self._feature_set.basis)
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return _cut(R.monthly_spread(self.daily))
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        return R.location_label(self.monthly)
+
+    @cached_property
+    def training(self) -> DataFrame:
+        return _cut(M.training_set(self.features, self.labels))
+
+    @cached_property
+    def z(self) -> DataFrame:
+        return _cut(M.standardize_features(self.training))
+
+    @cached_property
+    def moments(self) -> np.ndarray:
+        moments = M.moment_matrices(self.z)
+        if not moments or moments[()][0, 0] == 0:
+            raise P.TooFewCandidatesError("no location has both features and a label")
+        return moments[()]
+
+    @cached_property
+    def weights(self) -> DataFrame:
+        p = self.params
+        return M.weights_frame(self.raw.sparkSession, {(): M.fit(self.moments, p.model, p.reg_alpha, p.l1_ratio)})
+
+    @cached_property
+    def value(self) -> DataFrame:
+        return M.value_score(self.z, self.weights)
+
+    @cached_property
+    def _monthly_trained(self) -> DataFrame:
+        return self.monthly.join(self.training.select("location"), on="location", how="left_semi")
+
+    @cached_property
+    def hurdle(self) -> DataFrame:
+        return _cut(R.revenue_hurdle(self._monthly_trained, self.params.hurdle))
+
+    @cached_property
+    def shortfall(self) -> DataFrame:
+        return R.monthly_shortfall(self._monthly_trained, self.hurdle)
+
+    @cached_property
+    def downside(self) -> DataFrame:
+        return R.cvar_downside(self.shortfall)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return _cut(P.site_scores(self.value, self.downside, self.features))
+
+    def correlation_of(self, locations: DataFrame) -> DataFrame:
+        """Basis correlation between the given locations only."""
+        basis = self.basis.join(locations.select("location"), on="location", how="left_semi")
+        return _cut(C.basis_correlation(C.basis_pivot_cells(basis)))
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        return C.basis_pivot_cells(self.basis)
+
+    @cached_property
+    def correlation(self) -> DataFrame:
+        """Basis correlation between all locations, as exported."""
+        return _cut(C.basis_correlation(self.cells))
+
+    @cached_property
+    def shortlist(self) -> DataFrame:
+        return _cut(P.shortlist(self.scores, self.params.alpha, self.params.top_m))
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        # a run that exports all correlations has the shortlist's among them
+        ready = self.__dict__.get("correlation")
+        return _cut(P.shortlist_pairs(self.shortlist, self.correlation_of(self.shortlist) if ready is None else ready))
+
+    @cached_property
+    def triples(self) -> DataFrame:
+        return P.triple_scores(self.shortlist, self.pairs, self.params.lam)
+
+    @cached_property
+    def selection(self) -> DataFrame:
+        p = self.params
+        return P.best_triple(self.triples).crossJoin(F.broadcast(self.hurdle)).select(
+            "sites",
+            "objective",
+            F.lit(p.hub).alias("hub"),
+            "hurdle",
+            F.lit(float(p.alpha)).alias("alpha"),
+            F.lit(float(p.lam)).alias("lambda"),
+            F.lit(int(p.top_m)).alias("top_m"),
+            F.lit(p.model).alias("model"),
+            F.lit(float(p.reg_alpha)).alias("reg_alpha"),
+        )
+
+    @cached_property
+    def global_best(self) -> DataFrame:
+        """The best portfolio over all scored locations, correlating only those that can be part of it."""
+        alpha, lam = self.params.alpha, self.params.lam
+        able = _cut(P.able_to_win(self.scores, alpha, lam))
+        return P.global_best_portfolio(able, self.correlation_of(able), alpha, lam)
 
 
 def correlation_matrix(corr: DataFrame, cells: DataFrame | None = None) -> DataFrame:
@@ -185,15 +256,14 @@ def site_selection_run(
     matrix, the per-location scores, the weights and the selection record, as
     one committed attempt (see :mod:`gridsite.sources.sinks`).
     """
-    t = siting_tables(rows, start, end, locations, params)
+    t = Siting(rows, start, end, locations, params)
     if out_dir is not None:
-        cells = C.basis_pivot_cells(t.basis)
         sinks.commit_outputs(
             rows.sparkSession,
             out_dir,
             {
                 "raw_rows": sinks.write_parquet(t.raw, partition_by="deliveryDate"),
-                "correlation_matrix": sinks.write_csv(correlation_matrix(t.correlation, cells)),
+                "correlation_matrix": sinks.write_csv(correlation_matrix(t.correlation, t.cells)),
                 "site_scores": sinks.write_csv(t.scores),
                 "weights": sinks.write_csv(t.weights.select("feature", "weight")),
                 "selection": sinks.write_json(t.selection),
@@ -202,4 +272,4 @@ def site_selection_run(
     return t.selection
 
 
-__all__ = ["SitingParams", "SitingResult", "correlation_matrix", "site_selection_run", "siting_tables"]
+__all__ = ["Siting", "SitingParams", "correlation_matrix", "site_selection_run"]

@@ -6,7 +6,7 @@ import pytest
 
 from gridsite import jobs
 from gridsite.operators import model as M
-from gridsite.plans.siting import SitingParams, siting_tables
+from gridsite.plans.siting import Siting, SitingParams
 from gridsite.sources.reports import read_table
 from tests.conftest import data_dir
 
@@ -36,6 +36,6 @@ def test_sweep_matches_single_runs(spark):
             top_m=s["top_m"],
             hurdle=s["hurdle"],
         )
-        single = siting_tables(rows, str(s["start_date"]), str(s["end_date"]), None, params).selection.first()
+        single = Siting(rows, str(s["start_date"]), str(s["end_date"]), None, params).selection.first()
         assert sweep[sid]["objective"] == pytest.approx(single["objective"], rel=1e-6)
         assert sweep[sid]["sites"] == single["sites"]

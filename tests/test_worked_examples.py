@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -174,3 +175,23 @@ def test_shortlist_needs_three(spark):
         P.shortlist(_scores(spark, {"A": 1.0, "B": 2.0}), 1.0, 150)
     with pytest.raises(P.TooFewCandidatesError):
         P.shortlist(_scores(spark, {"A": 1.0, "B": 2.0, "C": 3.0}), 1.0, 2)
+
+
+def test_best_of_all_triples_equals_enumeration(spark):
+    """Made-up scores and correlations, few enough to try every triple."""
+    draw = np.random.default_rng(6)
+    names = [f"L{i:02d}" for i in range(40)]
+    base = dict(zip(names, draw.normal(scale=2, size=40).tolist()))
+    rho = {(a, b): float(draw.uniform(-1, 1)) for a in names for b in names if a < b}
+    corr = spark.createDataFrame([(*k, 3, v) for k, v in rho.items()], "location_a string, location_b string, n long, rho double")
+    for lam in (0.5, 3.0, -1.0):
+
+        def worth(triple, lam=lam):
+            return sum(base[x] for x in triple) - lam * sum(rho[min(p), max(p)] for p in combinations(triple, 2))
+
+        best = max(combinations(names, 3), key=worth)
+        found = P.global_best_portfolio(_scores(spark, base), corr, 1.0, lam, first=5).first()
+        assert sorted(found["sites"]) == sorted(best) and found["objective"] == pytest.approx(worth(best))
+        ranked = P.shortlist(_scores(spark, base), 1.0, 40)
+        kept = P.promising_pairs(ranked, corr, lam, found["objective"], max(base.values())).count()
+        assert 3 <= kept < len(rho) / 2
