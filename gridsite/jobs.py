@@ -30,6 +30,7 @@ from gridsite.operators.normalize import (
     price_row_quarantine,
 )
 from gridsite.plans import siting as SI
+from gridsite.session import fresh_dir
 from gridsite.sources import payloads as PL
 from gridsite.sources.reports import ensure_hub_rows, read_candidate_list, read_table, scan_price_window
 
@@ -100,7 +101,7 @@ def read_candidate_list_job(spark, folder):
 
 
 def decode_payloads_job(spark, folder):
-    return PL.decode_payloads(read_table(spark, folder, "spp_payloads"))
+    return PL.decode_payloads(read_table(spark, folder, "spp_payloads"), fresh_dir(spark, "payload-cells"))
 
 
 def payload_shape_audit_job(spark, folder):
@@ -108,7 +109,7 @@ def payload_shape_audit_job(spark, folder):
 
 
 def payload_prices_job(spark, folder):
-    return PL.payload_prices(read_table(spark, folder, "spp_payloads"))
+    return PL.payload_prices(read_table(spark, folder, "spp_payloads"), fresh_dir(spark, "payload-prices"))
 
 
 # --- data quality ----------------------------------------------------------
@@ -327,15 +328,11 @@ def universe_summary_job(spark, folder):
 def candidate_list_build_job(spark, folder):
     """The candidate list, also written as text."""
     from gridsite.plans.candidates import build_candidate_list
-    from gridsite.session import fresh_dir
-
     return build_candidate_list(rows(spark, folder), fresh_dir(spark, "candidate-list"))
 
 
 def site_selection_run_job(spark, folder):
     """The whole siting job over all delivery dates, with every output written."""
-    from gridsite.session import fresh_dir
-
     r = rows(spark, folder)
     span = _span(r)
     return SI.site_selection_run(
@@ -351,20 +348,15 @@ def scenario_sweep_job(spark, folder):
 
 def ingest_price_reports_job(spark, folder):
     from gridsite.plans.ingest import ingest_price_reports
-    from gridsite.session import fresh_dir
-
     return ingest_price_reports(rows(spark, folder), fresh_dir(spark, "landed-reports"))
 
 
 def upsert_price_history_job(spark, folder):
     from gridsite.plans.ingest import upsert_price_history
-    from gridsite.session import fresh_dir
-
     return upsert_price_history(rows(spark, folder), fresh_dir(spark, "current-prices"))
 
 
 def correlation_matrix_export_job(spark, folder):
-    from gridsite.session import fresh_dir
     from gridsite.sources import sinks
 
     basis = _basis(spark, folder)

@@ -11,16 +11,29 @@ A response body comes in one of several envelopes:
 
 Each payload is decoded in the task that reads it (``from_json`` with string
 leaves keeps nested values as JSON text), so the only shuffle is the one that
-keeps the earliest copy of each payload id.
+keeps the earliest copy of each payload id.  JSON readers rewrite numbers (1.50
+becomes 1.5), so numbers are marked as text before parsing and come out as they
+were written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsite.functions.prices import compose_timestamp, parse_delivery_date, parse_price
 from gridsite.functions.roles import ROLE_ALIASES
+from gridsite.sources import sinks
+
+# A private-use character, which marks the text that was a number.
+_MARK = "\ue000"
+# What stands before a number, whole strings included, and the number.
+_NUMBER = (
+    r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?[0-9]++)?+)'
+)
 
 _ENVELOPE = "struct<data:string,fields:string,_embedded:string>"
 
@@ -33,6 +46,16 @@ def first_copies(payloads: DataFrame) -> DataFrame:
     )
 
 
+def numbers_as_text(json: Column) -> Column:
+    """The JSON text with each number quoted and marked, so that parsing leaves its digits alone."""
+    return F.regexp_replace(json, _NUMBER, f'$1"{_MARK}$2"')
+
+
+def as_written(value: Column) -> Column:
+    """A parsed value with its marked numbers as they stood in the JSON text."""
+    return F.regexp_replace(value, f'"?{_MARK}([0-9eE.+\\-]+)"?', "$1")
+
+
 def _as_list(text: Column) -> Column:
     return F.from_json(text, "array<string>")
 
@@ -59,14 +82,14 @@ def decoded_rows(payloads: DataFrame) -> DataFrame:
         "copies",
         "http_status",
         F.try_parse_json("body").isNotNull().alias("_valid"),
-        F.from_json("body", _ENVELOPE).alias("_env"),
+        F.from_json(numbers_as_text(F.col("body")), _ENVELOPE).alias("_env"),
     )
     x = x.select(
         "*",
         _as_list(F.col("_env.data")).alias("_data"),
         F.from_json(F.col("_env._embedded"), "map<string,string>").alias("_emb"),
         F.filter(
-            F.transform(F.from_json(F.col("_env.fields"), "array<struct<name:string>>"), lambda s: s["name"]),
+            F.transform(F.from_json(F.col("_env.fields"), "array<struct<name:string>>"), lambda s: as_written(s["name"])),
             lambda name: name.isNotNull(),
         ).alias("_names"),
     )
@@ -100,7 +123,7 @@ def decoded_rows(payloads: DataFrame) -> DataFrame:
     decodable = shape.isin("objects", "arrays_named", "arrays_positional", "embedded_objects", "embedded_arrays")
 
     def object_row(m):
-        return F.struct(F.map_keys(m).alias("keys"), F.map_values(m).alias("vals"))
+        return F.struct(F.map_keys(m).alias("keys"), F.transform(F.map_values(m), as_written).alias("vals"))
 
     def array_row(vals):
         idx = F.transform(vals, lambda _, i: i.cast("string"))
@@ -108,7 +131,7 @@ def decoded_rows(payloads: DataFrame) -> DataFrame:
             F.col("_named"),
             F.transform(idx, lambda s, i: F.coalesce(F.try_element_at(F.col("_names"), i + 1), s)),
         ).otherwise(idx)
-        return F.struct(keys.alias("keys"), vals.alias("vals"))
+        return F.struct(keys.alias("keys"), F.transform(vals, as_written).alias("vals"))
 
     parsed = F.when(
         decodable & (F.col("_kind") == "objects"),
@@ -131,12 +154,26 @@ def payload_shape_audit(payloads: DataFrame) -> DataFrame:
     return decoded_rows(payloads).select("payload_id", "shape", "n_rows", "copies")
 
 
-def decode_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per decoded cell: payload_id, row_index (0-based), column, value (JSON scalar as text)."""
+def _with_quarantine(payloads: DataFrame, folder: str | None, reasons: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Decoded payloads; with a folder, those left out are written there with the reason."""
+    decoded = decoded_rows(payloads)
+    if folder is not None:
+        # decoded once for the quarantine and the rows
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        sinks.commit_outputs(payloads.sparkSession, folder, {"quarantine": sinks.write_parquet(reasons(decoded))})
+    return decoded
+
+
+def decode_payloads(payloads: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
+    """One row per decoded cell: payload_id, row_index (0-based), column, value (JSON scalar as text).
+
+    With ``quarantine_dir``, payloads without cells are written there (see
+    :func:`undecodable`).
+    """
     # Rows are exploded with the outer form and filtered afterwards: a filter
     # on the decoded arrays (written or inferred from a plain explode) would
     # be pushed below the decoding projections and repeat the JSON parsing.
-    d = decoded_rows(payloads)
+    d = _with_quarantine(payloads, quarantine_dir, undecodable)
     r = d.select("payload_id", F.posexplode_outer("rows").alias("row_index", "_r")).where(
         F.col("row_index").isNotNull()
     )
@@ -148,16 +185,20 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     return cells.select("payload_id", "row_index", F.col("_c.column").alias("column"), F.col("_c.value").alias("value"))
 
 
-def payload_quarantine(payloads: DataFrame) -> DataFrame:
-    """Payloads that yield no usable rows, with the reason.
+def undecodable(decoded: DataFrame) -> DataFrame:
+    """Decoded payloads that have no rows: payload_id and reason (http_error, unparseable or no_rows)."""
+    reason = F.when(F.col("shape").isin("http_error", "unparseable", "no_rows"), F.col("shape"))
+    return _reasons(decoded, reason)
 
-    Reasons: http_error, unparseable, no_rows, or missing_columns when the
-    decoded columns lack a location, a price, or a timestamp or date.
-    """
-    d = _with_roles(decoded_rows(payloads))
-    reason = F.when(F.col("shape").isin("http_error", "unparseable", "no_rows"), F.col("shape")).when(
-        ~F.col("_usable"), F.lit("missing_columns")
-    )
+
+def unusable(decoded: DataFrame) -> DataFrame:
+    """As :func:`undecodable`, with missing_columns where location, price, or timestamp and date are missing."""
+    d = _with_roles(decoded)
+    reason = F.when(F.col("shape").isin("http_error", "unparseable", "no_rows"), F.col("shape"))
+    return _reasons(d, reason.when(~F.col("_usable"), F.lit("missing_columns")))
+
+
+def _reasons(d: DataFrame, reason: Column) -> DataFrame:
     # Filter above an outer explode (see decode_payloads for why).
     return d.select("payload_id", F.explode_outer(F.array(reason)).alias("reason")).where(
         F.col("reason").isNotNull()
@@ -185,15 +226,16 @@ def _with_roles(d: DataFrame) -> DataFrame:
     return x.withColumn("_usable", F.coalesce(usable, F.lit(False)))
 
 
-def payload_prices(payloads: DataFrame) -> DataFrame:
+def payload_prices(payloads: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
     """Decoded payload rows cleaned into price panel rows (payload_id, row_index, ts, location, price).
 
     Roles resolve per payload by the column aliases; a payload lacking a
     location, a price, or a timestamp or date contributes nothing.  Cleaning
     follows the report rows: hour added as it comes, text or number prices,
-    unusable rows dropped, repeats kept.
+    unusable rows dropped, repeats kept.  With ``quarantine_dir``, payloads that
+    contribute nothing are written there (see :func:`unusable`).
     """
-    d = _with_roles(decoded_rows(payloads))
+    d = _with_roles(_with_quarantine(payloads, quarantine_dir, unusable))
     usable_rows = F.when(F.col("_usable"), F.col("rows"))
     r = d.select(
         "payload_id",

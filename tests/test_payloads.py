@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from gridsite.sources import payloads as PL
+from gridsite.sources.sinks import committed_attempt
 
 # Made-up response bodies, one per envelope shape.
 BODIES = [
@@ -51,13 +52,38 @@ def test_cells(spark):
     assert cells[(5, "settlementPoint")] == "C"
 
 
-def test_prices_and_quarantine(spark):
-    got = sorted(tuple(r) for r in PL.payload_prices(payloads(spark)).collect())
+def test_numbers_as_written(spark):
+    bodies = [
+        r'{"data":[{"a":1.50,"b":1e3,"c":-0.0,"d":"x \" 7.10, ","e":"2.50","f":true,"g":null,"h":{"i":[1.0,"3.30"]},"j":12345678901234567890.10}]}',
+        '{"fields":[{"name":"p"},{"name":7}],"data":[[ 10.00 ,1E+2]]}',
+        '{"data":[{"a":1.2.3}]}',
+        '{"data":[%s]}' % ",".join('{"a":"%s","b":%d.0}' % ("z" * 50, i) for i in range(5000)),
+    ]
+    df = spark.createDataFrame(
+        [(i, T, "q", 200, b) for i, b in enumerate(bodies)],
+        "payload_id long, received_at timestamp_ntz, request_query string, http_status int, body string",
+    )
+    cells = {(r["payload_id"], r["row_index"], r["column"]): r["value"] for r in PL.decode_payloads(df).collect()}
+    first = {c: v for (p, _, c), v in cells.items() if p == 0}
+    assert first == {
+        "a": "1.50", "b": "1e3", "c": "-0.0", "d": 'x " 7.10, ', "e": "2.50", "f": "true", "g": None,
+        "h": '{"i":[1.0,"3.30"]}', "j": "12345678901234567890.10",
+    }
+    assert {c: v for (p, _, c), v in cells.items() if p == 1} == {"p": "10.00", "7": "1E+2"}
+    assert not any(p == 2 for p, _, _ in cells)
+    assert cells[3, 4999, "b"] == "4999.0" and cells[3, 4999, "a"] == "z" * 50
+
+
+def test_prices_and_quarantine(spark, scratch_dir):
+    got = sorted(tuple(r) for r in PL.payload_prices(payloads(spark), f"{scratch_dir}/prices").collect())
     assert got == [
         (1, 0, dt.datetime(2024, 2, 1, 0, 0), "A", 1.5),
         (2, 0, dt.datetime(2024, 1, 31, 0, 0), "A", 2.5),
         (4, 0, dt.datetime(2024, 2, 1, 0, 0), "B", 1.0),
         (5, 0, dt.datetime(2024, 2, 2, 0, 0), "C", 1.5),
     ]
-    reasons = {r["payload_id"]: r["reason"] for r in PL.payload_quarantine(payloads(spark)).collect()}
-    assert reasons == {3: "missing_columns", 6: "no_rows", 7: "unparseable", 8: "http_error"}
+    PL.decode_payloads(payloads(spark), f"{scratch_dir}/cells")
+    undecodable = {6: "no_rows", 7: "unparseable", 8: "http_error"}
+    for part, reasons in (("prices", {3: "missing_columns"} | undecodable), ("cells", undecodable)):
+        written = spark.read.parquet(f"{committed_attempt(spark, f'{scratch_dir}/{part}')}/quarantine")
+        assert {r["payload_id"]: r["reason"] for r in written.collect()} == reasons
