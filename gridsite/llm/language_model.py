@@ -1,16 +1,18 @@
 """Log-likelihood of documents under a gated recurrent language model.
 
-The output softmax is factored by class: the recurrent network predicts the
-class of the next word from all words before it, and the class gives the word
-in proportion to its count.  Classes hold words of like frequency that occur
-in the same kind of documents.  Word counts cover the whole training corpus;
-the network itself is trained on a bounded sample with truncated
-backpropagation through time.
+The output softmax is factored by class.  From all words before it, the network
+predicts the class of the next word and a mixture of topics, and class and topics
+together give the word.  Classes hold words of like frequency that are common in
+the same topic.
+
+Counts, topics and the network come from the whole training corpus.  Every task
+trains a copy of the network on its documents by truncated backpropagation
+through time, and the copies' weights are averaged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +26,8 @@ from gridsite.sources.reports import read_table
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0)
 TOPICS, LEVELS, HIDDEN, WINDOW = 8, 6, 16, 32
+#: Words' worth of a class's overall shares that count in each topic.
+PRIOR = 50
 
 
 def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -51,14 +55,27 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=1, keepdims=True))
+    return x / x.sum(axis=1, keepdims=True)
+
+
 class GatedNetwork:
-    """A gated recurrent network that predicts the next class from the classes so far."""
+    """A gated recurrent network that predicts the next word's class and topics from the classes so far."""
 
-    def __init__(self, classes: int, seed: int = 1) -> None:
+    def __init__(self, class_sizes: np.ndarray, seed: int = 1) -> None:
         draw = np.random.default_rng(seed)
-        scale = HIDDEN**-0.5
-        shapes = {"x": (classes, 3 * HIDDEN), "u": (HIDDEN, 3 * HIDDEN), "v": (HIDDEN, classes), "b": (classes,)}
-        self.weights = {k: (draw.normal(size=s) * scale * (k != "b")).astype(np.float32) for k, s in shapes.items()}
+        scale, n = HIDDEN**-0.5, len(class_sizes)
+        shapes = {"x": (n, 3 * HIDDEN), "u": (HIDDEN, 3 * HIDDEN), "v": (HIDDEN, n), "w": (HIDDEN, TOPICS), "c": (TOPICS,)}
+        self.weights = {k: (draw.normal(size=s) * scale * (k != "c")).astype(np.float32) for k, s in shapes.items()}
+        self.weights["b"] = np.log((class_sizes + 1) / (class_sizes + 1).sum()).astype(np.float32)
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def load(self, flat: np.ndarray) -> None:
+        for k, w in self.weights.items():
+            self.weights[k], flat = flat[: w.size].reshape(w.shape).astype(np.float32), flat[w.size :]
 
     def step(self, h: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The next state, and what backpropagation needs of it."""
@@ -68,39 +85,44 @@ class GatedNetwork:
         new = np.tanh(x[:, 2 * HIDDEN :] + reset * u[:, 2 * HIDDEN :])
         return new + keep * (h - new), (h, given, keep, reset, new, u[:, 2 * HIDDEN :])
 
-    def log_shares(self, h: np.ndarray) -> np.ndarray:
-        """Log-probability of each class next."""
-        out = h @ self.weights["v"] + self.weights["b"]
-        out -= out.max(axis=1, keepdims=True)
-        return out - np.log(np.exp(out).sum(axis=1, keepdims=True))
-
-    def train(self, stream: np.ndarray, end: int, lanes: int = 64, rate: float = 0.01) -> None:
-        """One pass over a stream of classes, its state carried from window to window."""
-        lanes = max(1, min(lanes, len(stream) // (2 * WINDOW)))
-        steps = len(stream) // lanes
-        table = stream[: lanes * steps].reshape(lanes, steps)
+    def predict(self, h: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Probability of each class next, and of each topic before and after seeing the word's ``shares`` of them."""
+        topics = _softmax(h @ self.weights["w"] + self.weights["c"])
+        return _softmax(h @ self.weights["v"] + self.weights["b"]), topics, topics * shares
+
+    def train(self, classes: np.ndarray, places: np.ndarray, shares: np.ndarray, end: int, lanes: int = 256, rate: float = 0.01) -> None:
+        """One pass over a stream of words, its state carried from window to window.
+
+        ``places`` are the words' rows in ``shares``, their part of their class in each topic.
+        """
+        lanes = max(1, min(lanes, len(classes) // (2 * WINDOW)))
+        steps = len(classes) // lanes
+        table, places = (x[: lanes * steps].reshape(lanes, steps) for x in (classes, places))
         h = np.zeros((lanes, HIDDEN), dtype=np.float32)
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         square = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        rows = np.arange(lanes)
+        rows, every = np.arange(lanes), np.arange(len(self.weights["x"]))
         for turn, at in enumerate(range(0, steps - 1, WINDOW), 1):
             window = table[:, at : at + WINDOW + 1]
             grad = {k: np.zeros_like(w) for k, w in self.weights.items()}
             past, errors, states = [], [], []
             for t in range(window.shape[1] - 1):
                 h, kept = self.step(h * (window[:, t] != end)[:, None], window[:, t])
-                error = np.exp(self.log_shares(h))
+                error, topics, joint = self.predict(h, shares[places[:, at + t + 1]])
                 error[rows, window[:, t + 1]] -= 1
-                past.append(kept), errors.append(error), states.append(h)
+                topics -= joint / joint.sum(axis=1, keepdims=True)
+                past.append(kept), errors.append((error, topics)), states.append(h)
             back = np.zeros_like(h)
-            for (before, given, keep, reset, new, u), error, state in zip(past[::-1], errors[::-1], states[::-1]):
+            for (before, given, keep, reset, new, u), (error, topics), state in zip(past[::-1], errors[::-1], states[::-1]):
                 grad["v"] += state.T @ error
                 grad["b"] += error.sum(axis=0)
-                back = back + error @ self.weights["v"].T
+                grad["w"] += state.T @ topics
+                grad["c"] += topics.sum(axis=0)
+                back = back + error @ self.weights["v"].T + topics @ self.weights["w"].T
                 d_new = back * (1 - keep) * (1 - new**2)
                 d_keep = back * (before - new) * keep * (1 - keep)
                 d_reset = d_new * u * reset * (1 - reset)
-                np.add.at(grad["x"], given, np.hstack([d_keep, d_reset, d_new]))
+                grad["x"] += (every[:, None] == given).astype(np.float32) @ np.hstack([d_keep, d_reset, d_new])
                 d_u = np.hstack([d_keep, d_reset, d_new * reset])
                 grad["u"] += before.T @ d_u
                 back = (back * keep + d_u @ self.weights["u"].T) * (given != end)[:, None]
@@ -113,16 +135,22 @@ class GatedNetwork:
 
 @dataclass
 class LanguageModel:
-    """Frequent words by rising hash with their counts and classes; the last two classes are rare words and the end."""
+    """Frequent words by rising hash with their counts and classes; the last two classes are rare words and the end.
+
+    ``shares`` has each word's part of its class in every topic, and a last row of ones for rare words.
+    """
 
     words: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
-    log_words: np.ndarray
-    network: GatedNetwork
     all_tokens: int
     distinct: int
-    rare_total: int
+    classes: np.ndarray | None = None
+    shares: np.ndarray | None = None
+    network: GatedNetwork | None = None
+
+    @property
+    def rare_total(self) -> int:
+        return int(self.all_tokens - self.counts.sum()) + int(self.distinct - len(self.words)) + 1
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each token among the frequent words, and whether it is one."""
@@ -130,31 +158,78 @@ class LanguageModel:
         return at, self.words[at] == hashes
 
 
-def group_words(ids: np.ndarray, text: np.ndarray, counts: np.ndarray, end: int) -> np.ndarray:
-    """Class of each frequent word, from the sampled documents that it occurs in.
+def _summed(df: DataFrame, text_col: str, width: int, function: Callable[[np.ndarray, np.ndarray], np.ndarray], rows: int) -> np.ndarray:
+    """Sum over all texts of the ``rows`` x ``width`` numbers that ``function`` makes of tokens and texts' lengths.
 
-    Documents are clustered by their most common words.  A word belongs to the
-    cluster that has most of it for the cluster's size, and there to one of
-    ``LEVELS`` by its count.
+    Each task adds up its own texts, so the result's size is all that grows with neither texts nor tasks.
     """
-    common = np.argsort(-counts, kind="stable")[:300]
-    column = np.full(len(counts), -1)
-    column[common] = np.arange(len(common))
-    seen = column[ids] >= 0
-    docs = np.zeros((text.max() + 1, len(common)), dtype=np.float32)
-    np.add.at(docs, (text[seen], column[ids[seen]]), 1)
-    docs = np.sqrt(docs)
-    docs /= np.linalg.norm(docs, axis=1, keepdims=True) + 1e-9
-    centres = docs[:1]
-    while len(centres) < min(TOPICS, len(docs)):  # each further one is least like those before
-        centres = np.vstack([centres, docs[np.argmin((docs @ centres.T).max(axis=1) + 9 * (docs.sum(axis=1) < 2))]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((rows, width))
+        for batch in batches:
+            for at in range(0, len(batch), 4000):
+                total += function(*tokens(batch.column(0).slice(at, 4000).to_pylist()))
+        some = np.flatnonzero(total.any(axis=1))
+        columns = [pa.array(some), *(pa.array(total[some, i]) for i in range(width))]
+        yield pa.RecordBatch.from_arrays(columns, names=["place", *names])
+
+    names = [f"v{i}" for i in range(width)]
+    texts = df.select(F.coalesce(F.col(text_col), F.lit("")))
+    made = texts.mapInArrow(run, "place long, " + ", ".join(f"{n} double" for n in names))
+    found = made.groupBy("place").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
+    total = np.zeros((rows, width))
+    total[found["place"]] = found[names]
+    return total
+
+
+def topic_centres(together: np.ndarray) -> np.ndarray:
+    """Directions of up to ``TOPICS`` groups of words that occur in the same documents, from how often they do."""
+    near = together / (np.linalg.norm(together, axis=1, keepdims=True) + 1e-9)
+    centres = near[:1]
+    while len(centres) < min(TOPICS, len(near)):  # each further one is least like those before
+        centres = np.vstack([centres, near[(near @ centres.T).max(axis=1).argmin()]])
     for _ in range(12):
-        topic = (docs @ centres.T).argmax(axis=1)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, topic, docs)
+        group = (near @ centres.T).argmax(axis=1)
+        sums = np.stack([near[group == k].sum(axis=0) for k in range(len(centres))])
         centres = sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1e-9)
-    in_topic = np.zeros((len(counts), len(centres)))
-    np.add.at(in_topic, (ids, topic[text]), 1)
+    return centres.astype(np.float32)
+
+
+def find_topics(df: DataFrame, model: LanguageModel, text_col: str, common: int = 300) -> np.ndarray:
+    """How often each frequent word stands in documents of each topic, over all documents."""
+    shared = df.sparkSession.sparkContext.broadcast(model)
+    often = np.argsort(-model.counts, kind="stable")[:common]
+    column = np.full(len(model.words), -1)
+    column[often] = np.arange(len(often))
+
+    def vectors(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        at, known = shared.value.look_up(hashes)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        seen = known & (column[at] >= 0)
+        docs = np.bincount(text[seen] * len(often) + column[at[seen]], minlength=len(sizes) * len(often))
+        docs = np.sqrt(docs.reshape(len(sizes), -1)).astype(np.float32)
+        return docs / (np.linalg.norm(docs, axis=1, keepdims=True) + 1e-9), at, text, known
+
+    def together(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        docs = vectors(hashes, sizes)[0]
+        return docs.T @ docs
+
+    def by_topic(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        docs, at, text, known = vectors(hashes, sizes)
+        topic = (docs @ centres.T).argmax(axis=1)[text]
+        n = len(shared.value.words) * TOPICS
+        return np.bincount(at[known] * TOPICS + topic[known], minlength=n).reshape(-1, TOPICS)
+
+    centres = topic_centres(_summed(df, text_col, len(often), together, len(often)))
+    return _summed(df, text_col, TOPICS, by_topic, len(model.words))
+
+
+def group_words(counts: np.ndarray, in_topic: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each frequent word, and its share of the class in every topic.
+
+    A word belongs to the topic that has most of it for the topic's size, and
+    there to one of ``LEVELS`` by its count.
+    """
     sizes = in_topic.sum(axis=0) + 1
     best = ((in_topic + 0.1 * sizes / sizes.sum()) / sizes).argmax(axis=1)
     order = np.argsort(-counts, kind="stable")
@@ -162,19 +237,51 @@ def group_words(ids: np.ndarray, text: np.ndarray, counts: np.ndarray, end: int)
     level[order] = np.minimum(np.cumsum(counts[order]) * LEVELS // max(1, counts.sum()), LEVELS - 1)
     classes = best * LEVELS + level
     classes[end] = TOPICS * LEVELS + 1
-    return classes
-
+    of_class = np.stack([np.bincount(classes, weights=c, minlength=TOPICS * LEVELS + 2) for c in in_topic.T], axis=1)
+    whole = np.bincount(classes, weights=counts, minlength=TOPICS * LEVELS + 2)
+    # a topic that has little of a class takes the words' overall shares
+    overall = counts / np.maximum(whole[classes], 1)
+    shares = (in_topic + PRIOR * overall[:, None]) / (of_class[classes] + PRIOR)
+    shares[end] = 1
+    return classes, np.vstack([shares, np.ones(TOPICS)]).astype(np.float32)
 
-def fit_model(
-    df: DataFrame, counts: DataFrame, *, max_words: int = 1 << 17, max_documents: int = 4000, id_col: str = "doc_id", text_col: str = "text"
-) -> LanguageModel:
-    """Train on ``df``, whose words ``counts`` has counted.
 
-    The ``max_words`` most frequent words get classes of their own kind; about
-    ``max_documents`` documents, drawn by a hash of their ids, train the
-    network.  Both bounds hold at any corpus size.
+def train_network(df: DataFrame, model: LanguageModel, text_col: str, rounds: int) -> None:
+    """Train the network on all texts: in each round every task trains a copy, and the copies are averaged by their tokens."""
+    rare, end = TOPICS * LEVELS, TOPICS * LEVELS + 1
+    for _ in range(rounds):
+        shared = df.sparkSession.sparkContext.broadcast(model)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, seen = shared.value, 0
+            start = own.network.flat()
+            for batch in batches:
+                for first in range(0, len(batch), 4000):
+                    hashes, sizes = tokens(batch.column(0).slice(first, 4000).to_pylist())
+                    at, known = own.look_up(hashes)
+                    classes, places = np.where(known, own.classes[at], rare), np.where(known, at, len(own.words))
+                    own.network.train(classes, places, own.shares, end)
+                    seen += len(hashes)
+            moved = own.network.flat().astype(float) * seen
+            own.network.load(start)  # the worker may keep the model for its next task
+            if seen:
+                columns = [pa.array(np.arange(len(moved))), pa.array(moved), pa.array(np.full(len(moved), seen))]
+                yield pa.RecordBatch.from_arrays(columns, names=["place", "weight", "seen"])
+
+        texts = df.select(F.coalesce(F.col(text_col), F.lit("")))
+        copies = texts.mapInArrow(run, "place long, weight double, seen long")
+        mean = copies.groupBy("place").agg((F.sum("weight") / F.sum("seen")).alias("weight")).orderBy("place").toPandas()
+        if len(mean):
+            model.network.load(mean["weight"].to_numpy())
+
+
+def fit_model(df: DataFrame, counts: DataFrame, *, max_words: int = 1 << 17, rounds: int = 1, text_col: str = "text") -> LanguageModel:
+    """Train on all texts of ``df``, whose words ``counts`` has counted.
+
+    The ``max_words`` most frequent words get classes of their own kind, at any
+    corpus size; the others share one and are told apart by their counts.
     """
-    total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # counts in steps of an eighth of a power of two: the lowest step down to which the words fit
     step = F.floor(8 * F.log2("n")).cast("int")
     lowest, fit = 0, 0
@@ -187,26 +294,14 @@ def fit_model(
     words = frequent["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     words, n = words[order], frequent["n"].to_numpy(np.int64)[order]
-    share = min(1.0, max_documents / max(1, df.count()))
-    drawn = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000) + 1
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, sizes = tokens(batch.column(0).to_pylist())
-            parts = np.split(hashes, np.cumsum(sizes)[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in parts], pa.binary())], names=["tokens"])
-
-    texts = df.where(drawn).select(F.coalesce(F.col(text_col), F.lit("")))
-    documents = [np.frombuffer(r[0], np.uint64) for r in texts.mapInArrow(sample, "tokens binary").collect()]
-    rare = TOPICS * LEVELS
-    model = LanguageModel(words, n, np.zeros(len(n), int), np.zeros(len(n)), GatedNetwork(rare + 2), total, distinct, 0)
-    flat, text = np.concatenate(documents), np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    at, known = model.look_up(flat)
-    model.classes = group_words(at[known], text[known], n, int(np.searchsorted(words, END)))
-    sizes = np.bincount(model.classes, weights=n, minlength=rare + 2)
-    model.log_words = np.log10(n / sizes[model.classes])
-    model.rare_total = int(total - n.sum()) + int(distinct - len(n)) + 1
-    model.network.train(np.where(known, model.classes[at], rare), rare + 1)
+    if not len(words):
+        words, n = np.array([END]), np.array([0])
+    model = LanguageModel(words, n, total, distinct)
+    model.classes, model.shares = group_words(n, find_topics(df, model, text_col), int(np.searchsorted(words, END)))
+    sizes = np.bincount(model.classes, weights=n, minlength=TOPICS * LEVELS + 2)
+    sizes[TOPICS * LEVELS] = total - n.sum()
+    model.network = GatedNetwork(sizes)
+    train_network(df, model, text_col, rounds)
     return model
 
 
@@ -218,7 +313,7 @@ def score_batch(texts: list[str], model: LanguageModel) -> dict[str, list | np.n
     rare, end = TOPICS * LEVELS, TOPICS * LEVELS + 1
     classes = np.where(known, model.classes[at], rare).astype(np.int16)
     base = np.where(known, np.log10((model.counts[at] + 1) / (model.all_tokens + model.distinct + 1)), 0)
-    score = np.add.reduceat(np.where(known, model.log_words[at], 0), first)
+    shares = np.where(known, at, len(model.words))
     order = np.argsort(-sizes, kind="stable")
     lengths, starts = sizes[order], first[order]
     h, given = np.zeros((len(order), HIDDEN), dtype=np.float32), np.full(len(order), end)
@@ -227,8 +322,10 @@ def score_batch(texts: list[str], model: LanguageModel) -> dict[str, list | np.n
         active = np.searchsorted(-lengths, -t, side="left")
         h, _ = model.network.step(h[:active], given[:active])
         given = classes[starts[:active] + t]
-        found[:active] += model.network.log_shares(h)[np.arange(active), given]
-    score[order] += found / np.log(10)
+        of_class, _, joint = model.network.predict(h, model.shares[shares[starts[:active] + t]])
+        found[:active] += np.log10(of_class[np.arange(active), given]) + np.log10(joint.sum(axis=1))
+    score = np.empty(len(order))
+    score[order] = found
     others = np.split(hashes.view(np.int64)[~known], np.cumsum(np.add.reduceat(~known, first, dtype=np.int64))[:-1])
     return {
         "n_tokens": sizes,
@@ -245,10 +342,11 @@ def score_documents(df: DataFrame, training: DataFrame, *, id_col: str = "doc_id
     Returns the id, n_tokens (words and one end), n_known (tokens that
     ``training`` has), train_tokens, base_score (under add-one word
     frequencies) and score (under the network), one row for each input row.
-    Null and empty texts are their end alone.  ``training`` must have rows.
+    Null and empty texts are their end alone.  Without training texts no token
+    is known, and an empty ``df`` gives no rows.
     """
     counts = count_words(training, text_col).checkpoint()
-    model = df.sparkSession.sparkContext.broadcast(fit_model(training, counts, id_col=id_col, text_col=text_col))
+    model = df.sparkSession.sparkContext.broadcast(fit_model(training, counts, text_col=text_col))
     names = ["id", "n_tokens", "n_frequent", "base", "score", "rare"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,13 +71,16 @@ def fit_languages(
 ) -> LanguageModel:
     """Trigram statistics of the labelled documents of ``df``.
 
-    At most about ``max_documents`` documents are used, drawn by a hash of
-    their ids.  The model has ``BUCKETS`` numbers per language, whatever the
-    size of the table.
+    At most about ``max_documents`` documents are used, an equal part of them
+    for each language, drawn by a hash of their ids.  The model has ``BUCKETS``
+    numbers per language, whatever the size of the table; without labels it has
+    no language.
     """
     labelled = df.select(id_col, text_col, label_col).where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-    share = min(1.0, max_documents / max(1, df.count()))
-    sample = labelled.where(F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    sizes = {str(label): n for label, n in labelled.groupBy(label_col).count().collect()}
+    below = {label: int(1_000_000 * max_documents / len(sizes) / n) + 1 for label, n in sizes.items()}
+    limit = F.element_at(F.create_map(*(F.lit(x) for pair in below.items() for x in pair)), F.col(label_col).cast("string")) if below else F.lit(0)
+    sample = labelled.where(F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000)) < limit)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -150,7 +153,7 @@ def mixtures(
 def predict(texts: list[str], model: LanguageModel, has_letter: np.ndarray) -> tuple[list[str], np.ndarray, list[str]]:
     """Main language, its share, and all languages by falling share, of each text."""
     shares = np.zeros((len(texts), len(model.languages)), dtype=np.float32)
-    for first, run in _runs(texts):
+    for first, run in _runs(texts) if model.languages else ():
         buckets, starts, words = _trigrams(run)
         if len(starts):
             likely = np.add.reduceat(model.table[buckets], starts)
@@ -194,7 +197,12 @@ def identify_languages(df: DataFrame, model: LanguageModel, *, id_col: str = "do
 
 
 def keep_identified(df: DataFrame, model: LanguageModel, *, min_share: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of ``df`` whose text is mainly in one known language, with the columns they came with."""
+    """The rows of ``df`` whose text is mainly in one known language, with the columns they came with.
+
+    A model without languages can't judge, so all rows are kept.
+    """
+    if not model.languages:
+        return df
     find = _predicted(model, df)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

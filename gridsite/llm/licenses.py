@@ -64,15 +64,16 @@ def template_positions(spark: SparkSession, k: int) -> DataFrame:
 
 
 def scan_licenses(
-    df: DataFrame, *, k: int = 2, band: int = 3, min_share: float = 0.5, id_col: str = "doc_id", text_col: str = "text"
+    df: DataFrame, *, k: int = 2, band: int = 3, min_share: float = 0.5, min_votes: int = 8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """License phrases and notices of every whole text.
 
     Returns the id, n_words, n_base (places of phrases), first_word and
     last_word (first and last such place), base_labels, labels (those of
     notices too) and score (the largest share found of a template).  Null and
-    empty texts have no words and no labels.  Rows equal in id and text give
-    one row.
+    empty texts have no words and no labels.  A notice is found when at least
+    ``min_votes`` of its runs and ``min_share`` of them all stand together; a
+    shorter one must be whole.  There is one row for each input row.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = split_words(_lower(text), SEPARATORS)
@@ -92,7 +93,7 @@ def scan_licenses(
     document = ["_id", "_text", "n_words"]
     diagonals = found.groupBy(
         *document, "template", "label", "phrase", "size", (F.col("p") - 1 - F.col("q")).alias("diagonal")
-    ).agg(F.count("q").alias("votes"), F.min("p").alias("first"), F.max("p").alias("last"))
+    ).agg(F.size(F.collect_set(F.when(F.col("q").isNotNull(), F.col("p")))).alias("votes"), F.count("*").alias("copies"), F.min("p").alias("first"), F.max("p").alias("last"))
 
     along = Window.partitionBy(*document, "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("phrase"), 0).otherwise(band), F.lit(True))
@@ -100,11 +101,13 @@ def scan_licenses(
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(along))
         .groupBy(*document, "template", "label", "phrase", "size", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"), F.min("diagonal").alias("start"))
+        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"), F.min("diagonal").alias("start"),
+             F.max("copies").alias("copies"))
     )
     share = F.least(F.lit(1.0), F.col("votes") / F.col("size"))
     whole = F.col("phrase") & (F.col("votes") == F.col("size"))
-    near = ~F.col("phrase") & (share >= min_share) & (F.col("last") - F.col("first") < F.col("size") + 4 * band)
+    enough = (share >= min_share) & (F.col("votes") >= F.least(F.col("size"), F.lit(min_votes)))
+    near = ~F.col("phrase") & enough & (F.col("last") - F.col("first") < F.col("size") + 4 * band)
     labels = lambda found: F.array_join(F.array_sort(F.collect_set(F.when(found, F.col("label")))), ",")
     return spans.groupBy(*document).agg(
         F.count_if(whole).alias("n_base"),
@@ -113,6 +116,8 @@ def scan_licenses(
         labels(whole).alias("base_labels"),
         labels(whole | near).alias("labels"),
         F.coalesce(F.max(F.when(whole | near, share)), F.lit(0.0)).alias("score"),
+        # equal rows were counted together
+        F.explode(F.array_repeat(F.lit(0), F.max(F.when(F.col("template").isNull(), F.col("copies"))).cast("int"))).alias("copy"),
     ).select(
         F.col("_id").alias(id_col),
         F.col("n_words").cast("long").alias("n_words"),

@@ -296,9 +296,17 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, with the columns it came with."""
-    dropped = group_near_duplicates(df, id_col=id_col, text_col=text_col).where("NOT kept").select(id_col)
-    return df.join(dropped, id_col, "left_anti").select(*(F.col(f"`{c}`") for c in df.columns))
+    """One document of each group of near duplicates, the one with the smallest id, with the columns it came with.
+
+    Of rows that repeat both id and text one stays.  Rows without an id all stay.
+    """
+    groups = group_near_duplicates(df, id_col=id_col, text_col=text_col).where(F.col(id_col).isNotNull())
+    ids = groups.groupBy(id_col).agg(F.min("kept").alias("_kept"), F.count("*").alias("_rows"))
+    apart = ids.where("NOT _kept OR _rows > 1").checkpoint()
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    alone = df.join(apart, id_col, "left_anti").select(*columns)
+    repeated = df.join(apart.where("_kept"), id_col, "left_semi").dropDuplicates([id_col, text_col]).select(*columns)
+    return alone.union(repeated)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 #: Windows of words that a text is compared by, and how many of them choose the texts to compare it with.
 SKETCH, HUBS = 64, 12
+MIN_WORDS = 50
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -85,7 +86,7 @@ def text_rules(text: Column) -> dict[str, Column]:
     }
 
 
-def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
+def base_failed(min_words: int = MIN_WORDS, max_repeat_percent: int = 50) -> Column:
     """Too short, or too many of the words stand in repeated windows."""
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
@@ -137,10 +138,11 @@ def common_lines(docs: DataFrame, lines: DataFrame, max_line_documents: int) ->
     held = lines.select("_host", "line", "_copy").distinct()
     often = held.groupBy("_host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_line_documents)
     held = held.join(often, ["_host", "line"], "left_semi").checkpoint()
+    # one of each group of copies is chosen within the tasks first, so that a large group never meets in one
     texts = (
         docs.select("_host", F.xxhash64("_text").alias("_copy"), text_sketch(F.col("_text")).alias("_sketch"))
-        .join(held.select("_host", "_copy").distinct(), ["_host", "_copy"], "left_semi")
         .dropDuplicates(["_host", "_copy"])
+        .join(held.select("_host", "_copy").distinct(), ["_host", "_copy"], "left_semi")
         .checkpoint()
     )
     return (
@@ -243,7 +245,8 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows of ``df`` that pass all rules, their texts without the host's boilerplate lines.
 
-    All other columns stay as they came.
+    What is left of a text must still be long enough.  All other columns stay as
+    they came.
     """
     row = F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("_row")
     keyed = df.select(row, *_keyed(df, id_col, text_col, host_col))
@@ -259,7 +262,9 @@ def keep_good_documents(
     return (
         passed.join(removed, "_key", "left")
         .where(F.col("_removed").isNull() | ~is_depleted(F.col("_removed"), F.char_length(text)))
-        .select(*(cleaned.alias(c) if c == text_col else F.col(f"_row.`{c}`") for c in df.columns))
+        .withColumn("_cleaned", cleaned)
+        .where(F.col("_removed").isNull() | (F.size(split_words(F.col("_cleaned"))) >= MIN_WORDS))
+        .select(*(F.col("_cleaned").alias(c) if c == text_col else F.col(f"_row.`{c}`") for c in df.columns))
     )
 
 

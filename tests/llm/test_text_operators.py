@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from gridsite.llm import (
@@ -171,6 +172,9 @@ def test_license_phrases_and_edited_notice(spark):
     assert (found[1].n_base, found[1].first_word, found[1].last_word, found[1].base_labels) == (3, 1, 7, "apache,cc-by")
     assert (found[2].n_base, found[2].labels) == (0, "mit")
     assert (found[3].n_words, found[3].labels, found[4].n_base) == (0, "", 0)
+    common = [(5, "We protect all rights of children, copy this work and use it"), (6, "All rights reserved."), *[(7, "MIT license, mit")] * 3]
+    scan = licenses.scan_licenses(spark.createDataFrame(common, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.labels, r.n_base) for r in scan) == [(5, "", 0), (6, "all-rights-reserved", 0), *[(7, "mit", 1)] * 3]
 
 
 def test_languages_of_plain_and_mixed_texts(spark):
@@ -210,6 +214,24 @@ def test_network_scores_held_out_texts_above_word_frequencies(spark):
     late = [found[i] for i in range(250, 300)]
     assert sum(r.score for r in late) > sum(r.base_score for r in late)
     assert found[300].n_tokens == 1 and found[0].n_known == 121
+    untrained = rows(language_model.score_documents(docs.where("doc_id > 297"), docs.limit(0)))
+    assert len(untrained) == 3 and untrained[299].n_known == 0
+
+
+def test_word_chances_add_up_to_one():
+    """Over all frequent words and the two classes without any, after some training on made-up classes."""
+    draw = np.random.default_rng(1)
+    counts, in_topic = np.array([90, 40, 30, 9, 5, 1]), draw.integers(0, 30, (6, language_model.TOPICS))
+    classes, shares = language_model.group_words(counts, in_topic, 0)
+    network = language_model.GatedNetwork(np.bincount(classes, weights=counts, minlength=50))
+    places = draw.integers(0, 6, 4000)
+    network.train(classes[places], places, shares, classes[0])
+    h = draw.normal(size=(1, language_model.HIDDEN)).astype(np.float32)
+    of_class = network.predict(h, shares[:1])[0][0]
+    within = np.array([network.predict(h, shares[i : i + 1])[2].sum() for i in range(6)])
+    for c in np.unique(classes):
+        assert abs(within[classes == c].sum() - 1) < 1e-4
+    assert abs(of_class.sum() - 1) < 1e-4
 
 
 def test_empty_tables_give_no_rows(spark):
@@ -223,6 +245,8 @@ def test_empty_tables_give_no_rows(spark):
         licenses.scan_licenses(none),
         spot_signatures.fingerprint_stability(none),
         languages.identify_languages(none, languages.fit_languages(none)),
+        language_model.score_documents(none, none),
+        sentence_pieces.encode_pieces(none, os.path.join(VOCABULARIES, "piece_bpe_32k.model")),
         sharding.assign_shards(none, ["a"]),
     ):
         assert made.count() == 0
