@@ -3,10 +3,15 @@
 Each stage takes the documents that the one before kept.  Its result is
 written as Parquet and read again, so a stage that fails can start over from
 the last result.
+
+Documents without text are too short and go in the first stage.  Without any
+language label the second one keeps all documents.  Of repeated rows one stays.
+An empty table gives no sequences.
 """
 
 from __future__ import annotations
 
+import gc
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +24,16 @@ from gridsite.session import fresh_dir
 from gridsite.sources.reports import read_table
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of earlier stages.
+
+    It does so once the garbage collectors have found that nothing refers to
+    them, which can take hours in a driver with memory to spare.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, without boilerplate lines."""
     return keep_good_documents(docs)
@@ -26,16 +41,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def identified_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are mainly in one language."""
+    release_finished(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    release_finished(spark)
     return drop_near_duplicates(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Where each document's tokens stand in the training sequences."""
+    release_finished(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
