@@ -22,6 +22,7 @@ from gridsite.operators import model as M
 from gridsite.operators import quality as Q
 from gridsite.operators import risk as R
 from gridsite.operators import series as S
+from gridsite.operators import trading as TR
 from gridsite.operators import universe as U
 from gridsite.operators.normalize import (
     combined_price_history,
@@ -30,6 +31,7 @@ from gridsite.operators.normalize import (
     price_row_quarantine,
 )
 from gridsite.plans import siting as SI
+from gridsite.plans.ingest import current_prices
 from gridsite.session import fresh_dir
 from gridsite.sources import payloads as PL
 from gridsite.sources.reports import ensure_hub_rows, read_candidate_list, read_table, scan_price_window
@@ -299,6 +301,16 @@ def reg_alpha_sweep_job(spark, folder):
     return M.ridge_sweep(_siting(spark, folder).z, [0.01, 0.1, 1.0, 10.0, 100.0])
 
 
+# --- trading ---------------------------------------------------------------
+
+def battery_trading_revenue_job(spark, folder):
+    return TR.battery_trading_revenue(current_prices(rows(spark, folder)))
+
+
+def price_spike_events_job(spark, folder):
+    return TR.price_spike_events(current_prices(rows(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK))
+
+
 # --- candidate universe ----------------------------------------------------
 
 def distinct_locations_job(spark, folder):
