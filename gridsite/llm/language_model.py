@@ -90,7 +90,7 @@ class GatedNetwork:
         topics = _softmax(h @ self.weights["w"] + self.weights["c"])
         return _softmax(h @ self.weights["v"] + self.weights["b"]), topics, topics * shares
 
-    def train(self, classes: np.ndarray, places: np.ndarray, shares: np.ndarray, end: int, lanes: int = 256, rate: float = 0.01) -> None:
+    def train(self, classes: np.ndarray, places: np.ndarray, shares: np.ndarray, end: int, lanes: int = 512, rate: float = 0.01) -> None:
         """One pass over a stream of words, its state carried from window to window.
 
         ``places`` are the words' rows in ``shares``, their part of their class in each topic.
@@ -256,8 +256,8 @@ def train_network(df: DataFrame, model: LanguageModel, text_col: str, rounds: in
             own, seen = shared.value, 0
             start = own.network.flat()
             for batch in batches:
-                for first in range(0, len(batch), 4000):
-                    hashes, sizes = tokens(batch.column(0).slice(first, 4000).to_pylist())
+                for first in range(0, len(batch), 10_000):
+                    hashes, sizes = tokens(batch.column(0).slice(first, 10_000).to_pylist())
                     at, known = own.look_up(hashes)
                     classes, places = np.where(known, own.classes[at], rare), np.where(known, at, len(own.words))
                     own.network.train(classes, places, own.shares, end)
@@ -351,8 +351,8 @@ def score_documents(df: DataFrame, training: DataFrame, *, id_col: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, len(whole), 4000):
-                batch = whole.slice(at, 4000)
+            for at in range(0, len(whole), 10_000):
+                batch = whole.slice(at, 10_000)
                 made = score_batch(batch.column(1).to_pylist(), model.value)
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
