@@ -150,7 +150,7 @@ class LanguageModel:
 
     @property
     def rare_total(self) -> int:
-        return int(self.all_tokens - self.counts.sum()) + int(self.distinct - len(self.words)) + 1
+        return int(self.all_tokens - self.counts.sum()) + max(0, int(self.distinct - len(self.words))) + 1
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each token among the frequent words, and whether it is one."""
@@ -329,7 +329,7 @@ def score_batch(texts: list[str], model: LanguageModel) -> dict[str, list | np.n
     others = np.split(hashes.view(np.int64)[~known], np.cumsum(np.add.reduceat(~known, first, dtype=np.int64))[:-1])
     return {
         "n_tokens": sizes,
-        "n_frequent": np.add.reduceat(known, first, dtype=np.int64),
+        "n_frequent": np.add.reduceat(known & (model.counts[at] > 0), first, dtype=np.int64),
         "base": np.add.reduceat(base, first),
         "score": score,
         "rare": others,
