@@ -17,7 +17,10 @@ from gridsite.functions.prices import parse_delivery_date
 from gridsite.operators import approx as AP
 from gridsite.operators import basis as B
 from gridsite.operators import correlation as C
+from gridsite.operators import coverage as CV
 from gridsite.operators import features as FT
+from gridsite.operators import forecast as FC
+from gridsite.operators import groups as GR
 from gridsite.operators import model as M
 from gridsite.operators import quality as Q
 from gridsite.operators import risk as R
@@ -114,6 +117,23 @@ def payload_prices_job(spark, folder):
     return PL.payload_prices(read_table(spark, folder, "spp_payloads"), fresh_dir(spark, "payload-prices"))
 
 
+def open_requests_job(spark, folder):
+    return PL.open_requests(read_table(spark, folder, "spp_payloads"))
+
+
+def payload_prices_by_location_job(spark, folder):
+    prices = PL.dated_prices(PL.decoded_rows(read_table(spark, folder, "spp_payloads")))
+    return CV.feed_coverage(prices, rows(spark, folder))
+
+
+def download_plan_job(spark, folder):
+    """What the stored scenarios still lack for the locations of all candidate lists and their hubs."""
+    scenarios = read_table(spark, folder, "siting_scenarios")
+    listed = read_candidate_list(read_table(spark, folder, "candidate_lists")).select("location")
+    wanted = listed.unionByName(scenarios.select(F.col("hub").alias("location")))
+    return CV.download_plan(wanted, scenarios, payload_prices_by_location_job(spark, folder))
+
+
 # --- data quality ----------------------------------------------------------
 
 def location_type_summary_job(spark, folder):
@@ -217,6 +237,11 @@ def basis_correlation_job(spark, folder):
     return C.basis_correlation(C.basis_pivot_cells(_basis(spark, folder)))
 
 
+def redundant_site_groups_job(spark, folder):
+    cells = C.basis_pivot_cells(_basis(spark, folder))
+    return GR.redundant_site_groups(C.basis_correlation(cells), cells)
+
+
 def hub_match_coverage_job(spark, folder):
     p = panel(spark, folder)
     return B.hub_match_coverage(p, B.hub_series(p, HUB))
@@ -236,6 +261,10 @@ def monthly_spread_job(spark, folder):
     return R.monthly_spread(daily_spread_job(spark, folder))
 
 
+def next_month_spread_forecast_job(spark, folder):
+    return FC.next_month_spread_forecast(monthly_location_features_job(spark, folder), monthly_spread_job(spark, folder))
+
+
 def location_label_job(spark, folder):
     return R.location_label(monthly_spread_job(spark, folder))
 
@@ -368,6 +397,11 @@ def upsert_price_history_job(spark, folder):
     return upsert_price_history(rows(spark, folder), fresh_dir(spark, "current-prices"))
 
 
+def price_versions_job(spark, folder):
+    from gridsite.plans.versions import merge_price_versions
+    return merge_price_versions(rows(spark, folder), fresh_dir(spark, "price-versions"))
+
+
 def correlation_matrix_export_job(spark, folder):
     from gridsite.sources import sinks
 
@@ -383,3 +417,9 @@ def walk_forward_backtest_job(spark, folder):
     from gridsite.plans.backtest import walk_forward_backtest
 
     return walk_forward_backtest(rows(spark, folder), HUB)
+
+
+def site_stability_job(spark, folder):
+    from gridsite.plans.backtest import site_stability
+
+    return site_stability(rows(spark, folder), read_table(spark, folder, "siting_scenarios"), HUB)

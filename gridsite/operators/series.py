@@ -44,18 +44,18 @@ def interval_gaps(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return x.where(F.col("_prev_ts").isNotNull()).select(*by, "location", "ts", gap.alias("gap_seconds"))
 
 
-def infer_cadence(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def infer_cadence(panel: DataFrame, by: Sequence[str] = (), strict: bool = True) -> DataFrame:
     """Median gap in minutes (half to even; 15 without gaps) and the 3-hour window in rows.
 
-    A median that rounds to 0 makes ``window_rows`` fail the job.
+    A median that rounds to 0 makes ``window_rows`` fail the job, or gives NULL
+    when not ``strict``.
     """
     gaps = interval_gaps(panel, by)
     # Without ``by`` this is a global aggregate: one row even when there are no gaps.
     med = gaps.groupBy(*by).agg(F.median(F.col("gap_seconds") / 60.0).alias("_m"))
     minutes = F.coalesce(F.bround(F.col("_m"), 0), F.lit(15.0)).cast("int")
-    rows = F.when(
-        minutes == 0, F.raise_error(F.lit("median gap rounds to 0 minutes; no rolling window"))
-    ).otherwise(F.greatest(F.lit(1), F.bround(F.lit(float(WINDOW_MINUTES)) / minutes, 0).cast("int")))
+    no_window = F.raise_error(F.lit("median gap rounds to 0 minutes; no rolling window")) if strict else F.lit(None)
+    rows = F.when(minutes == 0, no_window).otherwise(F.greatest(F.lit(1), F.bround(F.lit(float(WINDOW_MINUTES)) / minutes, 0).cast("int")))
     return med.select(*by, minutes.alias("median_gap_minutes"), rows.alias("window_rows"))
 
 

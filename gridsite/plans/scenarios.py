@@ -1,9 +1,8 @@
 """Site selection for many parameter scenarios in one distributed job.
 
 Instead of running the siting job once per scenario, the report rows are
-paired with every scenario whose date range covers them (the scenario table
-is small and its size is checked before it is broadcast), and ``scenario_id``
-becomes an extra key of every step: features, label, model moments, hurdle,
+paired with every scenario whose date range covers them (an equi-join on the
+delivery date), and ``scenario_id`` becomes an extra key of every step: features, label, model moments, hurdle,
 downside, correlation, shortlist and triples are all computed per scenario
 in the same stages.  The Spark driver only sees one 14 x 14 moment matrix and one
 cadence value per scenario.
@@ -12,7 +11,10 @@ Status, checked in this order: 'bad_model' (model not exactly 'ridge' or
 'elasticnet'), 'hub_absent' (no valid hub row in range), 'null_feature' (a
 training location lacks a feature), 'too_few_candidates' (fewer than 3 scored
 locations or top_m below 3), else 'ok'.  A failing scenario never stops the
-others.
+others; one whose cadence gives no rolling window has no scored locations.
+
+With a column ``known_before`` in the scenario table, a scenario only sees rows
+posted before that time.
 """
 
 from __future__ import annotations
@@ -28,23 +30,26 @@ from gridsite.operators import risk as R
 from gridsite.operators import series as S
 from gridsite.operators.features import location_features
 from gridsite.operators.normalize import normalize_prices
+from gridsite.session import ensure_checkpoint_dir
 
 BY = ["scenario_id"]
-MAX_BROADCAST_SCENARIOS = 10_000
 
 
 def _scenario_rows(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
-    n = scenarios.count()
-    sc = scenarios.select("scenario_id", "start_date", "end_date")
-    if n <= MAX_BROADCAST_SCENARIOS:
-        sc = F.broadcast(sc)
-    d = parse_delivery_date("deliveryDate")
-    return rows.join(sc, d.between(sc["start_date"], sc["end_date"]), "inner").drop("start_date", "end_date")
+    """Every report row once for each scenario that may use it."""
+    days = scenarios.where(F.col("start_date") <= F.col("end_date")).select(
+        "scenario_id", "hub", "known_before", F.explode(F.sequence("start_date", "end_date")).alias("_day")
+    )
+    paired = rows.withColumn("_day", parse_delivery_date("deliveryDate")).join(days, "_day")
+    known = F.col("known_before").isNull() | (F.col("posted_at") < F.col("known_before"))
+    return paired.where(known).drop("_day", "known_before")
 
 
 def scenario_sweep(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
     """One row per scenario: status, chosen sites (best first) and objective."""
     spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    known = F.col("known_before") if "known_before" in scenarios.columns else F.lit(None)
     sc = scenarios.select(
         "scenario_id",
         "hub",
@@ -57,16 +62,16 @@ def scenario_sweep(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
         F.col("corr_weight").alias("lam"),
         "top_m",
         "hurdle",
-    )
+        known.cast("timestamp_ntz").alias("known_before"),
+    ).checkpoint(eager=True)
     good = sc.where(F.col("model").isin(*M.MODELS))
     params = {r["scenario_id"]: r for r in good.collect()}  # the stored scenario table, small by nature
-    panel = normalize_prices(_scenario_rows(rows, good), carry=("scenario_id",)).join(
-        F.broadcast(good.select("scenario_id", "hub")), on=BY
-    )
-    panel = panel.persist()
-    hub_ok = panel.where(F.col("location") == F.col("hub")).select("scenario_id").distinct()
-    panel = panel.join(hub_ok, on=BY, how="left_semi")
-    cad = {r["scenario_id"]: r["window_rows"] for r in S.infer_cadence(panel, BY).collect()}
+    whole = normalize_prices(_scenario_rows(rows, good), carry=("scenario_id", "hub")).persist()
+    hub_rows = whole.where(F.col("location") == F.col("hub"))
+    hub_ids = [r["scenario_id"] for r in hub_rows.select("scenario_id").distinct().collect()]
+    panel = whole.where(F.col("scenario_id").isin(hub_ids))
+    cadence = S.infer_cadence(panel, BY, strict=False).where(F.col("window_rows").isNotNull())
+    cad = {r["scenario_id"]: r["window_rows"] for r in cadence.collect()}
     feats, daily, basis = None, None, None
     for n in sorted(set(cad.values())):
         ids = [k for k, v in cad.items() if v == n]
@@ -76,7 +81,11 @@ def scenario_sweep(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
         daily = fs.daily if daily is None else daily.unionByName(fs.daily)
         basis = fs.basis if basis is None else basis.unionByName(fs.basis)
     if feats is None:
-        return _statuses(spark, sc, {}, {}, {})
+        whole.unpersist()
+        none = F.lit(None)
+        return _statuses(spark, sc, hub_ids, [], {}).select(
+            "*", none.cast("array<string>").alias("sites"), none.cast("double").alias("objective")
+        )
     feats = feats.checkpoint(eager=True)
     monthly = R.monthly_spread(daily, BY).checkpoint(eager=True)
     training = M.training_set(feats, R.location_label(monthly, BY), BY).checkpoint(eager=True)
@@ -92,12 +101,12 @@ def scenario_sweep(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
     value = M.value_score(z, wdf, BY)
     monthly_t = monthly.join(training.select(*BY, "location"), on=[*BY, "location"], how="left_semi")
     derived = R.revenue_hurdle(monthly_t, None, BY)
-    hurdle = derived.join(F.broadcast(good.select("scenario_id", F.col("hurdle").alias("_given"))), on=BY).select(
+    hurdle = derived.join(good.select("scenario_id", F.col("hurdle").alias("_given")), on=BY).select(
         *BY, F.coalesce("_given", "hurdle").alias("hurdle")
     )
     downside = R.cvar_downside(R.monthly_shortfall(monthly_t, hurdle, BY), BY)
     scores = P.site_scores(value, downside, feats, BY).checkpoint(eager=True)
-    knobs = F.broadcast(good.select("scenario_id", "alpha", "lam", "top_m"))
+    knobs = good.select("scenario_id", "alpha", "lam", "top_m")
     based = scores.join(knobs, on=BY).withColumn("base", F.col("value_score") - F.col("alpha") * F.col("downside"))
     ranked = (
         based.withColumn(
@@ -109,11 +118,13 @@ def scenario_sweep(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
         .checkpoint(eager=True)
     )
     counts = {r["scenario_id"]: r["n"] for r in scores.groupBy(*BY).agg(F.count(F.lit(1)).alias("n")).collect()}
-    corr = C.basis_correlation(C.basis_pivot_cells(basis, BY), BY)
+    listed = basis.join(ranked.select(*BY, "location"), on=[*BY, "location"], how="left_semi")
+    corr = C.basis_correlation(C.basis_pivot_cells(listed, BY), BY)
     pairs = P.shortlist_pairs(ranked.drop("lam"), corr, BY).checkpoint(eager=True)
     triples = P.triple_scores(ranked, pairs, "lam", BY)
-    best = P.best_triple_per_group(triples, BY)
-    return _statuses(spark, sc, {k for k in cad}, null_ids, counts).join(best, on=BY, how="left").select(
+    best = P.best_triple_per_group(triples, BY).checkpoint(eager=True)
+    whole.unpersist()
+    return _statuses(spark, sc, hub_ids, null_ids, counts).join(best, on=BY, how="left").select(
         "scenario_id",
         "status",
         F.when(F.col("status") == "ok", F.col("sites")).alias("sites"),

@@ -235,7 +235,17 @@ def payload_prices(payloads: DataFrame, quarantine_dir: str | None = None) -> Da
     unusable rows dropped, repeats kept.  With ``quarantine_dir``, payloads that
     contribute nothing are written there (see :func:`unusable`).
     """
-    d = _with_roles(_with_quarantine(payloads, quarantine_dir, unusable))
+    priced = dated_prices(_with_quarantine(payloads, quarantine_dir, unusable))
+    return priced.drop("delivery_date")
+
+
+def dated_prices(decoded: DataFrame) -> DataFrame:
+    """The rows of :func:`payload_prices` from decoded payloads, with their delivery date.
+
+    Hour 24 stays on its delivery date.  Where the time comes from a timestamp
+    column, the date is the timestamp's.
+    """
+    d = _with_roles(decoded)
     usable_rows = F.when(F.col("_usable"), F.col("rows"))
     r = d.select(
         "payload_id",
@@ -250,7 +260,8 @@ def payload_prices(payloads: DataFrame, quarantine_dir: str | None = None) -> Da
     ts_text = cell("timestamp")
     hour = F.when(F.col("_role_hour").isNull(), F.lit(0)).otherwise(cell("hour").try_cast("int"))
     interval = F.when(F.col("_role_interval").isNull(), F.lit(1)).otherwise(cell("interval").try_cast("int"))
-    composed = compose_timestamp(parse_delivery_date(cell("date")), hour, interval)
+    day = parse_delivery_date(cell("date"))
+    composed = compose_timestamp(day, hour, interval)
     ts = F.when(F.col("_role_timestamp").isNotNull(), ts_text.try_cast("timestamp_ntz")).otherwise(
         composed
     )
@@ -260,5 +271,34 @@ def payload_prices(payloads: DataFrame, quarantine_dir: str | None = None) -> Da
         ts.alias("ts"),
         cell("location").alias("location"),
         parse_price(cell("price")).alias("price"),
+        F.when(F.col("_role_timestamp").isNotNull(), ts.cast("date")).otherwise(day).alias("delivery_date"),
     )
     return out.where(F.col("ts").isNotNull() & F.col("location").isNotNull() & F.col("price").isNotNull())
+
+
+def open_requests(payloads: DataFrame) -> DataFrame:
+    """Requests without any usable answer: number of answers, when the last one came and what was wrong with it.
+
+    An answer is usable when it gives at least one price row.  Problems are
+    http_error, unparseable, no_rows and no_prices (rows came, but none with
+    location, time and price).
+    """
+    decoded = decoded_rows(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    priced = dated_prices(decoded).select("payload_id", F.lit(True).alias("_usable")).distinct()
+    first = F.min_by(F.struct("request_query", "received_at"), F.struct("received_at", "body")).alias("_f")
+    answers = (
+        payloads.groupBy("payload_id")
+        .agg(first)
+        .select("payload_id", "_f.*")
+        .join(decoded.select("payload_id", "shape"), "payload_id")
+        .join(priced, "payload_id", "left")
+    )
+    shape = F.col("shape")
+    problem = F.when(shape.isin("http_error", "unparseable", "no_rows"), shape).otherwise(F.lit("no_prices"))
+    by_request = answers.groupBy("request_query").agg(
+        F.count(F.lit(1)).alias("n_payloads"),
+        F.max("received_at").alias("last_received_at"),
+        F.max_by(problem, F.struct("received_at", "payload_id")).alias("last_problem"),
+        F.count("_usable").alias("_n_usable"),
+    )
+    return by_request.where(F.col("_n_usable") == 0).drop("_n_usable")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import pytest
 
 from gridsite import jobs
 from gridsite.operators import model as M
+from gridsite.plans.backtest import monthly_picks
+from gridsite.plans.scenarios import scenario_sweep
 from gridsite.plans.siting import Siting, SitingParams
 from gridsite.sources.reports import read_table
 from tests.conftest import data_dir
@@ -39,3 +43,42 @@ def test_sweep_matches_single_runs(spark):
         single = Siting(rows, str(s["start_date"]), str(s["end_date"]), None, params).selection.first()
         assert sweep[sid]["objective"] == pytest.approx(single["objective"], rel=1e-6)
         assert sweep[sid]["sites"] == single["sites"]
+
+
+def test_sweep_without_any_window(spark):
+    """Made-up rows seconds apart give no rolling window; the run reports it and keeps its columns."""
+    rows = spark.createDataFrame(
+        [(f"r{i}", i, "2025-01-01", 1, 1, loc, str(i), None, datetime(2025, 1, 2)) for i in range(3) for loc in ("HUB", "A")],
+        "request_id string, row_no int, deliveryDate string, deliveryHour int, deliveryInterval int, settlementPoint string, "
+        "settlementPointPrice string, DSTFlag boolean, posted_at timestamp_ntz",
+    )
+    day = date(2025, 1, 1)
+    scenarios = spark.createDataFrame(
+        [
+            (1, "HUB", day, day, "ridge", 1.0, None, 1.0, 0.5, 5, None),
+            (2, "NONE", day, day, "ridge", 1.0, None, 1.0, 0.5, 5, None),
+            (3, "HUB", day, day, "Ridge", 1.0, None, 1.0, 0.5, 5, None),
+        ],
+        "scenario_id bigint, hub string, start_date date, end_date date, model string, reg_alpha double, l1_ratio double, "
+        "alpha double, corr_weight double, top_m int, hurdle double",
+    )
+    got = scenario_sweep(rows, scenarios)
+    assert got.columns == ["scenario_id", "status", "sites", "objective"]
+    assert {r[0]: r[1:] for r in got.collect()} == {
+        1: ("too_few_candidates", None, None),
+        2: ("hub_absent", None, None),
+        3: ("bad_model", None, None),
+    }
+
+
+def test_month_runs_ignore_later_corrections(spark):
+    """A price corrected after a month began changes no choice made for that month."""
+    rows = read_table(spark, data_dir("sf0.01"), "spp_rows")
+    later = rows.where("deliveryDate < '2024-11-01'").selectExpr(
+        "* except (settlementPointPrice, posted_at)", "'900' as settlementPointPrice",
+        "timestamp_ntz '2024-11-20 00:00:00' as posted_at",
+    )
+    plain = {r["scenario_id"]: r for r in monthly_picks(rows, jobs.HUB).collect()}
+    corrected = {r["scenario_id"]: r for r in monthly_picks(rows.unionByName(later), jobs.HUB).collect()}
+    assert plain[202411]["status"] == corrected[202411]["status"]
+    assert plain[202411]["sites"] == corrected[202411]["sites"]
