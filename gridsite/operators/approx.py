@@ -1,37 +1,44 @@
 """Approximate quantiles and distinct counts for long histories.
 
-Large groups use mergeable sketches (``percentile_approx`` at accuracy
-10,000, i.e. rank error 1e-4; HyperLogLog++ at 1% relative standard error),
-whose size does not grow with the group.  A group too small for a sketch to
-meet a +-0.01 rank bound under linear interpolation (fewer than
-``EXACT_BELOW`` values) is computed exactly; its exact buffer is small by
-definition.
+All use mergeable sketches whose size does not grow with the group:
+``percentile_approx`` at accuracy 10,000, i.e. rank error 1e-4, and
+HyperLogLog++ at 1% relative standard error.  Quantiles are interpolated
+between the two neighbouring values, as exact ones are.  The sketch is asked
+for ``GRID`` evenly spaced ranks, so the neighbours are found exactly in groups
+of up to that many values and within a rank error of 1 / ``GRID`` beyond.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EXACT_BELOW = 1000
 ACCURACY = 10_000
+GRID = 1000
 
 
 def approx_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, quantiles: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
-    """Per group, each quantile of ``value``: sketched for large groups, exact for small ones."""
-    keys = list(keys)
-    sizes = df.groupBy(*keys).agg(F.count(value).alias("_n"))
-    x = df.join(sizes, on=keys, how="inner").withColumn("_big", F.col("_n") >= EXACT_BELOW)
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    out = x.groupBy(*keys).agg(
-        F.percentile_approx(F.when(F.col("_big"), F.col(value)), qs, ACCURACY).alias("_a"),
-        F.percentile(F.when(~F.col("_big"), F.col(value)), qs).alias("_e"),
+    """Per group, each quantile of ``value`` by linear interpolation, in one pass over the rows."""
+    grid = [(k + 0.5) / GRID for k in range(GRID)]
+    out = df.groupBy(*keys).agg(
+        F.count(value).alias("_n"), F.percentile_approx(value, grid, ACCURACY).alias("_grid")
     )
-    return out.select(*keys, *[F.coalesce(F.col("_a")[i], F.col("_e")[i]).alias(n) for i, n in enumerate(names)])
+
+    def ranked(rank: Column) -> Column:
+        """The value at a rank from 0, read at the middle of its share of the grid."""
+        return F.try_element_at("_grid", F.floor((rank + 0.5) * GRID / F.col("_n")).cast("int") + 1)
+
+    def quantile(q: float) -> Column:
+        place = (F.col("_n") - 1) * F.lit(float(q))
+        low = F.floor(place)
+        below, above = ranked(low), ranked(F.least(low + 1, F.col("_n") - 1))
+        return below + (above - below) * (place - low)
+
+    return out.select(*keys, *[quantile(q).alias(name) for q, name in zip(quantiles, names)])
 
 
 def approx_spread_quantiles(daily: DataFrame) -> DataFrame:

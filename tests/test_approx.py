@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridsite import jobs
+from gridsite.operators.approx import approx_quantiles
 from tests.conftest import data_dir
 
 
@@ -40,3 +42,16 @@ def test_distinct_locations_within_five_percent(spark):
     got = jobs.approx_distinct_locations_job(spark, folder).join(exact, "deliveryDate").collect()
     for r in got:
         assert abs(r["n_locations"] - r["x"]) <= 0.05 * r["x"]
+
+
+def test_small_groups_are_interpolated_exactly(spark):
+    """Groups of 1 to 60, 999 and 1000 values equal exact percentiles."""
+    sizes = [*range(1, 61), 999, 1000]
+    x = spark.createDataFrame([(n,) for n in sizes], "g int").select("g", F.explode(F.expr("sequence(1, g)")).alias("k"))
+    x = x.select("g", F.abs(F.xxhash64("g", "k") % 100_000).cast("double").alias("v"))
+    got = approx_quantiles(x, ["g"], "v", [0.9, 0.95], ["a", "b"])
+    exact = x.groupBy("g").agg(F.percentile("v", F.array(F.lit(0.9), F.lit(0.95))).alias("e"))
+    found = got.join(exact, "g").collect()
+    assert len(found) == len(sizes)
+    for r in found:
+        assert [r["a"], r["b"]] == pytest.approx(r["e"], rel=1e-9), r["g"]

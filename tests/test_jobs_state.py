@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from gridsite.operators import universe as U
-from gridsite.plans.ingest import ingest_price_reports, merge_batch, upsert_price_history
+from gridsite.plans.ingest import _landed_keys, ingest_price_reports, merge_batch, upsert_price_history
 from gridsite.plans.siting import SitingParams, site_selection_run
 from gridsite.sources import sinks
 from gridsite.sources.reports import read_table
@@ -56,6 +56,16 @@ def test_landing_is_idempotent(spark, scratch_dir):
     assert first == again == rows.dropDuplicates(["request_id", "row_no"]).count()
 
 
+def test_landing_reads_only_the_days_of_the_batch(spark, scratch_dir):
+    rows = read_table(spark, data_dir("sf0.001"), "spp_rows")
+    table = os.path.join(scratch_dir, "landed")
+    ingest_price_reports(rows, table)
+    keys = _landed_keys(spark, table, rows.schema, "deliveryDate", ["2024-10-30", "2024-11-02"])
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert "deliveryDate" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert {r[0] for r in keys.select("deliveryDate").distinct().collect()} == {"2024-10-30", "2024-11-02"}
+
+
 def test_merge_is_order_independent(spark):
     rows = read_table(spark, data_dir("sf0.001"), "spp_rows")
     reqs = sorted(r[0] for r in rows.select("request_id").distinct().collect())
