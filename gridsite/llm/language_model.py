@@ -26,6 +26,8 @@ from gridsite.sources.reports import read_table
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0)
 TOPICS, LEVELS, HIDDEN, WINDOW = 8, 6, 16, 32
+#: Words predicted at a time, at least.
+PREDICTED = 1 << 13
 #: Words' worth of a class's overall shares that count in each topic.
 PRIOR = 50
 
@@ -56,8 +58,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+    """Softmax of each row, worked out in ``x`` itself."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
 
 
 class GatedNetwork:
@@ -79,7 +84,7 @@ class GatedNetwork:
 
     def step(self, h: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The next state, and what backpropagation needs of it."""
-        x, u = self.weights["x"][given], h @ self.weights["u"]
+        x, u = self.weights["x"].take(given, axis=0), (self.weights["u"].T @ h.T).T  # the faster way round
         gates = _sigmoid(x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])
         keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
         new = np.tanh(x[:, 2 * HIDDEN :] + reset * u[:, 2 * HIDDEN :])
@@ -101,31 +106,37 @@ class GatedNetwork:
         h = np.zeros((lanes, HIDDEN), dtype=np.float32)
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         square = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        rows, every = np.arange(lanes), np.arange(len(self.weights["x"]))
+        every = np.arange(len(self.weights["x"]))
         for turn, at in enumerate(range(0, steps - 1, WINDOW), 1):
-            window = table[:, at : at + WINDOW + 1]
-            grad = {k: np.zeros_like(w) for k, w in self.weights.items()}
-            past, errors, states = [], [], []
-            for t in range(window.shape[1] - 1):
-                h, kept = self.step(h * (window[:, t] != end)[:, None], window[:, t])
-                error, topics, joint = self.predict(h, shares[places[:, at + t + 1]])
-                error[rows, window[:, t + 1]] -= 1
-                topics -= joint / joint.sum(axis=1, keepdims=True)
-                past.append(kept), errors.append((error, topics)), states.append(h)
+            window = np.ascontiguousarray(table[:, at : at + WINDOW + 1].T)
+            past, states = [], []
+            for given in window[:-1]:
+                h, kept = self.step(h * (given != end)[:, None], given)
+                past.append(kept), states.append(h)
+            # predictions and their errors for the whole window at once, time after time
+            state, following = np.concatenate(states), window[1:].ravel()
+            error, topics, joint = self.predict(state, shares[places[:, at + 1 : at + len(window)].T.ravel()])
+            error[np.arange(len(error)), following] -= 1
+            topics -= joint / joint.sum(axis=1, keepdims=True)
+            grad = {"v": state.T @ error, "b": error.sum(axis=0), "w": state.T @ topics, "c": topics.sum(axis=0)}
+            pull = error @ self.weights["v"].T + topics @ self.weights["w"].T
             back = np.zeros_like(h)
-            for (before, given, keep, reset, new, u), (error, topics), state in zip(past[::-1], errors[::-1], states[::-1]):
-                grad["v"] += state.T @ error
-                grad["b"] += error.sum(axis=0)
-                grad["w"] += state.T @ topics
-                grad["c"] += topics.sum(axis=0)
-                back = back + error @ self.weights["v"].T + topics @ self.weights["w"].T
-                d_new = back * (1 - keep) * (1 - new**2)
-                d_keep = back * (before - new) * keep * (1 - keep)
-                d_reset = d_new * u * reset * (1 - reset)
-                grad["x"] += (every[:, None] == given).astype(np.float32) @ np.hstack([d_keep, d_reset, d_new])
-                d_u = np.hstack([d_keep, d_reset, d_new * reset])
-                grad["u"] += before.T @ d_u
-                back = (back * keep + d_u @ self.weights["u"].T) * (given != end)[:, None]
+            d_x, d_u = np.empty((2, len(state), 3 * HIDDEN), dtype=np.float32)
+            for t in range(len(past))[::-1]:
+                before, given, keep, reset, new, u = past[t]
+                now = slice(t * lanes, (t + 1) * lanes)
+                back += pull[now]
+                rest = back * (1 - keep)
+                d_new = rest * (1 - new * new)
+                d_x[now, :HIDDEN] = rest * (before - new) * keep
+                d_x[now, HIDDEN : 2 * HIDDEN] = d_new * u * reset * (1 - reset)
+                d_x[now, 2 * HIDDEN :] = d_new
+                d_u[now, : 2 * HIDDEN] = d_x[now, : 2 * HIDDEN]
+                d_u[now, 2 * HIDDEN :] = d_new * reset
+                back = (back * keep + d_u[now] @ self.weights["u"].T) * (given != end)[:, None]
+            befores, given = (np.concatenate([p[i] for p in past]) for i in (0, 1))
+            grad["x"] = (every[:, None] == given).astype(np.float32) @ d_x
+            grad["u"] = befores.T @ d_u
             for k, w in self.weights.items():  # Adam
                 g = np.clip(grad[k] / (lanes * WINDOW), -1, 1)
                 mean[k] = 0.9 * mean[k] + 0.1 * g
@@ -148,13 +159,25 @@ class LanguageModel:
     shares: np.ndarray | None = None
     network: GatedNetwork | None = None
 
+    def __post_init__(self) -> None:
+        # where the words begin that share their leading bits, several such runs for each word
+        bits = max(1, min(20, int(len(self.words)).bit_length() + 3))
+        self.shift = np.uint64(64 - bits)
+        self.begins = np.searchsorted(self.words, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
     @property
     def rare_total(self) -> int:
         return int(self.all_tokens - self.counts.sum()) + max(0, int(self.distinct - len(self.words))) + 1
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each token among the frequent words, and whether it is one."""
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        last = len(self.words) - 1
+        at = np.minimum(self.begins[hashes >> self.shift], last)
+        behind = np.flatnonzero((self.words[at] < hashes) & (at < last))
+        while len(behind):  # hashes are spread evenly, so few words share their leading bits
+            at[behind] += 1
+            behind = behind[at[behind] < last]
+            behind = behind[self.words[at[behind]] < hashes[behind]]
         return at, self.words[at] == hashes
 
 
@@ -318,12 +341,20 @@ def score_batch(texts: list[str], model: LanguageModel) -> dict[str, list | np.n
     lengths, starts = sizes[order], first[order]
     h, given = np.zeros((len(order), HIDDEN), dtype=np.float32), np.full(len(order), end)
     found = np.zeros(len(order))
+    states, places, waiting = [], [], 0
     for t in range(lengths[0]):  # all texts side by side, the longest first
         active = np.searchsorted(-lengths, -t, side="left")
         h, _ = model.network.step(h[:active], given[:active])
         given = classes[starts[:active] + t]
-        of_class, _, joint = model.network.predict(h, model.shares[shares[starts[:active] + t]])
-        found[:active] += np.log10(of_class[np.arange(active), given]) + np.log10(joint.sum(axis=1))
+        states.append(h), places.append(starts[:active] + t)
+        waiting += active
+        if waiting >= PREDICTED or t == lengths[0] - 1:  # the words of several steps at once
+            place = np.concatenate(places)
+            of_class, _, joint = model.network.predict(np.concatenate(states), model.shares[shares[place]])
+            logs = np.log10(of_class[np.arange(waiting), classes[place]] * joint.sum(axis=1), dtype=float)
+            for part in np.split(logs, np.cumsum([len(p) for p in places])[:-1]):
+                found[: len(part)] += part
+            states, places, waiting = [], [], 0
     score = np.empty(len(order))
     score[order] = found
     others = np.split(hashes.view(np.int64)[~known], np.cumsum(np.add.reduceat(~known, first, dtype=np.int64))[:-1])

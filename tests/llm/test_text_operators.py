@@ -250,3 +250,15 @@ def test_empty_tables_give_no_rows(spark):
         sharding.assign_shards(none, ["a"]),
     ):
         assert made.count() == 0
+
+
+def test_word_look_up_equals_binary_search():
+    """Whatever the number of known words, and for hashes before the first and after the last."""
+    draw = np.random.default_rng(2)
+    every = np.unique(draw.integers(0, 2**64, 5000, dtype=np.uint64))
+    asked = np.concatenate([every, draw.integers(0, 2**64, 5000, dtype=np.uint64), np.array([0, 2**64 - 1], np.uint64)])
+    for words in (every[:1], every[:6], every[1000:1400], every):
+        model = language_model.LanguageModel(words, np.ones(len(words)), 1, 1)
+        at, known = model.look_up(asked)
+        assert (at == np.minimum(np.searchsorted(words, asked), len(words) - 1)).all()
+        assert (known == np.isin(asked, words)).all()
