@@ -8,7 +8,7 @@ import pytest
 
 from gridsite import jobs
 from gridsite.operators import model as M
-from gridsite.plans.backtest import monthly_picks
+from gridsite.plans.backtest import monthly_picks, site_stability
 from gridsite.plans.scenarios import scenario_sweep
 from gridsite.plans.siting import Siting, SitingParams
 from gridsite.sources.reports import read_table
@@ -82,3 +82,16 @@ def test_month_runs_ignore_later_corrections(spark):
     corrected = {r["scenario_id"]: r for r in monthly_picks(rows.unionByName(later), jobs.HUB).collect()}
     assert plain[202411]["status"] == corrected[202411]["status"]
     assert plain[202411]["sites"] == corrected[202411]["sites"]
+
+
+def test_stability_counts_every_chosen_site(spark):
+    folder = data_dir("sf0.001")
+    rows, scenarios = read_table(spark, folder, "spp_rows"), read_table(spark, folder, "siting_scenarios")
+    few = scenarios.orderBy("scenario_id").limit(8)
+    runs = [scenario_sweep(rows, few).collect(), monthly_picks(rows, jobs.HUB).collect()]
+    chosen = [[site for r in kind if r["status"] == "ok" for site in r["sites"]] for kind in runs]
+    n = sum(map(len, chosen)) // 3
+    want = {s: (chosen[0].count(s), chosen[1].count(s)) for s in {*chosen[0], *chosen[1]}}
+    got = {r["location"]: r for r in site_stability(rows, few, jobs.HUB).collect()}
+    assert want and {s: (r["n_scenarios"], r["n_months"]) for s, r in got.items()} == want
+    assert all(r["share"] == pytest.approx(sum(want[s]) / n) for s, r in got.items())
