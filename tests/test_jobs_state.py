@@ -87,6 +87,14 @@ def test_upsert_resumes(spark, scratch_dir):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
+def test_upsert_rewrites_the_table_few_times(spark, scratch_dir):
+    # Invented reports, one row a request.
+    rows = [(f"r{i:02d}", 0, "2024-01-31", 1 + i % 24, 1, "N0", "RN", f"{i}.0", False, T + dt.timedelta(hours=i)) for i in range(32)]
+    current = upsert_price_history(spark.createDataFrame(rows, RAW), scratch_dir, batches_per_commit=1)
+    assert {r["delivery_hour"]: r["price"] for r in current.collect()} == {1 + i % 24: float(i) for i in range(32)}
+    assert len([f for f in os.listdir(os.path.join(scratch_dir, "_commits")) if not f.startswith(".")]) == 6
+
+
 def test_upsert_merges_rows_that_land_late(spark, scratch_dir):
     rows = read_table(spark, data_dir("sf0.001"), "spp_rows")
     early, late = rows.where("row_no % 3 > 0"), rows.where("row_no % 3 = 0")
