@@ -56,6 +56,18 @@ def test_landing_is_idempotent(spark, scratch_dir):
     assert first == again == rows.dropDuplicates(["request_id", "row_no"]).count()
 
 
+def test_landing_writes_few_files_a_day(spark, scratch_dir):
+    rows = read_table(spark, data_dir("sf0.001"), "spp_rows")
+    table = os.path.join(scratch_dir, "landed")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        landed = ingest_price_reports(rows, table)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = landed.select("deliveryDate", F.input_file_name().alias("file")).groupBy("deliveryDate").agg(F.count_distinct("file").alias("n"))
+    assert {r["n"] for r in files.collect()} == {1}
+
+
 def test_landing_reads_only_the_days_of_the_batch(spark, scratch_dir):
     rows = read_table(spark, data_dir("sf0.001"), "spp_rows")
     table = os.path.join(scratch_dir, "landed")
