@@ -6,6 +6,7 @@ interval (see :func:`gridsite.plans.ingest.current_prices`).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +66,8 @@ def price_spike_events(current: DataFrame, threshold: float = 500.0, gap_minutes
     Prices above ``threshold`` at any location belong to one event as long as no
     more than ``gap_minutes`` pass between them.
     """
-    spikes = current.where(F.col("price") > threshold).select("ts", "location", "price")
+    # only the spikes are read again, so only they are kept
+    spikes = current.where(F.col("price") > threshold).select("ts", "location", "price").persist(StorageLevel.MEMORY_AND_DISK)
     events = _event_starts(spikes.select("ts").distinct(), gap_minutes)
     # one row for each location and event before the locations of an event meet
     reached = (
