@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridsite.operators.quality import OBSERVATION_KEY, kept_observations
+from gridsite.operators.quality import OBSERVATION_KEY, by_location_day, kept_observations
 from gridsite.sources import sinks
 
 _DELIVERIES = (
@@ -53,6 +53,6 @@ def merge_price_versions(rows: DataFrame, table_dir: str) -> DataFrame:
     attempt = sinks.committed_attempt(spark, table_dir)
     if attempt:
         incoming = incoming.unionByName(spark.read.schema(_DELIVERIES).parquet(f"{attempt}/deliveries"))
-    merged = _last_of_each_posting(incoming)
+    merged = _last_of_each_posting(by_location_day(incoming))
     attempt = sinks.commit_outputs(spark, table_dir, {"deliveries": sinks.write_parquet(merged)})
     return versions_of(spark.read.schema(_DELIVERIES).parquet(f"{attempt}/deliveries"))
