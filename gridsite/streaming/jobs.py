@@ -9,20 +9,21 @@
   tables up to date.  Each micro-batch appends its clean rows to a panel
   store under a folder named by the batch id and partitioned by date
   (rewritten, never duplicated, when a batch is replayed), recomputes only
-  what the batch can change (the days from its earliest row on for the daily
-  spread; the day summaries it touches for spikes) and commits a new version
+  what the batch can change (the days it adds rows to and, for the daily
+  spread, those whose windows reach back to them) and commits a new version
   of the table.  Late rows therefore slot into their place in the series,
   revising days and runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridsite.operators import series as S
 from gridsite.operators.normalize import normalize_prices, price_row_quarantine
+from gridsite.operators.sequence import arrange_by_day
 from gridsite.session import ensure_checkpoint_dir
 from gridsite.sources import sinks
 
@@ -65,15 +66,12 @@ _PANEL_SCHEMA = (
     "ts timestamp_ntz, location string, price double, request_id string, row_no int, posted_at timestamp_ntz, "
     "date date"
 )
-# Days of stored history read before the earliest revised day; enough for
-# the rolling window's halo unless a location reports very sparsely, in
-# which case that location's whole history is read.
-HALO_DAYS = 7
 
 
 def _store_batch(spark: SparkSession, batch: DataFrame, panel_root: str, batch_id: int) -> DataFrame:
     """Write the batch's clean rows under its own folder, partitioned by date (idempotent on replay)."""
-    clean = normalize_prices(batch).withColumn("date", F.to_date("ts"))
+    # a date's rows go to one task, else every task writes a file for every date
+    clean = normalize_prices(batch).withColumn("date", F.to_date("ts")).repartition("date")
     clean.write.mode("overwrite").partitionBy("date").parquet(f"{panel_root}/batch={batch_id}")
     return spark.read.schema(_PANEL_SCHEMA).parquet(f"{panel_root}/batch={batch_id}")
 
@@ -87,6 +85,30 @@ def _stored(spark: SparkSession, panel_root: str) -> DataFrame:
     )
 
 
+def _of_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """The stored rows of the given days of each location, read from the folders of those dates only."""
+    dates = [r[0] for r in days.select("date").distinct().collect()]  # as many as the calendar has
+    return stored.where(F.col("date").isin(dates)).join(days, ["location", "date"], "left_semi")
+
+
+def days_to_read(sizes: DataFrame, touched: DataFrame, window: int) -> DataFrame:
+    """The days of each location that new rows revise, and those before them that their windows need.
+
+    ``sizes`` has the number of rows ``n`` of each (location, date), ``touched``
+    those with new rows.  A window of a day's first row reaches back over
+    ``window - 1`` rows, be they of one day or of many.
+    """
+    along = Window.partitionBy("location").orderBy("date")
+    before, after = along.rowsBetween(Window.unboundedPreceding, -1), along.rowsBetween(1, Window.unboundedFollowing)
+    days = sizes.join(touched.withColumn("_new", F.lit(True)), ["location", "date"], "left")
+    days = days.withColumn("_end", F.sum("n").over(along)).withColumn("_start", F.col("_end") - F.col("n"))
+    reached = F.col("_start") - F.max(F.when(F.col("_new"), F.col("_end"))).over(before) < window - 1
+    days = days.withColumn("revised", F.coalesce(F.col("_new"), reached, F.lit(False)))
+    needed = F.min(F.when(F.col("revised"), F.col("_start"))).over(after) - F.col("_end") < window - 1
+    days = days.withColumn("_needed", F.col("revised") | F.coalesce(needed, F.lit(False)))
+    return days.where("_needed").select("location", "date", "revised")
+
+
 _PANEL_SCHEMA_COLS = ["ts", "location", "price", "request_id", "row_no", "posted_at", "date"]
 
 
@@ -124,40 +146,26 @@ def run_daily_spread_stream(
 ) -> None:
     """Keep the daily spread table current as report rows land.
 
-    A batch can only change spreads from the earliest day it adds rows to
-    (per location) onwards.  Those days are recomputed from the stored rows
-    of that span plus a halo of earlier days holding at least ``window - 1``
-    rows; a location whose halo is too short is recomputed from its whole
-    history.  Older days keep their stored values.
+    A batch can only change the days it adds rows to and those whose first
+    rolling windows reach back to them.  These are recomputed, together with the
+    days just before that their own windows need.  All others keep their stored
+    values.
     """
     panel_root, result_dir = f"{state_dir}/panel", f"{state_dir}/result"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = _store_batch(spark, batch, panel_root, batch_id)
-        first = new.groupBy("location").agg(F.min("date").alias("_d0")).checkpoint(eager=True)
-        if first.limit(1).count() == 0:
-            return
-        lowest = first.agg(F.min("_d0")).first()[0]
         stored = _stored(spark, panel_root)
-        near = stored.where(F.col("date") >= F.date_sub(F.lit(lowest), HALO_DAYS)).join(first, "location")
-        halo = near.where(
-            (F.col("date") < F.col("_d0")) & (F.col("date") >= F.date_sub(F.col("_d0"), HALO_DAYS))
-        ).groupBy("location").agg(F.count(F.lit(1)).alias("_h"))
-        span = first.join(halo, "location", "left").select(
-            "location",
-            "_d0",
-            F.when(F.coalesce(F.col("_h"), F.lit(0)) >= window - 1, F.date_sub(F.col("_d0"), HALO_DAYS)).alias("_from"),
-        )
-        rows = stored.join(span, "location").where(F.col("_from").isNull() | (F.col("date") >= F.col("_from")))
-        daily = S.daily_spread(S.rolling_mean(rows.drop("_d0", "_from", "date"), window))
-        fresh = daily.join(span, "location").where(F.col("date") >= F.col("_d0")).select(
-            "location", "date", "daily_spread"
-        )
-        # Replace every stored day from the first revised one on (a day can lose its spread too).
-        replaced_days = (
-            stored.join(first, "location").where(F.col("date") >= F.col("_d0")).select("location", "date").distinct()
-        )
-        _commit(spark, result_dir, replaced_days, fresh, ["location", "date"])
+        sizes = stored.groupBy("location", "date").agg(F.count(F.lit(1)).alias("n"))
+        days = days_to_read(sizes, new.select("location", "date").distinct(), window).checkpoint(eager=True)
+        if days.isEmpty():
+            return
+        rows = arrange_by_day(_of_days(stored, days).drop("date"))
+        revised = days.where("revised").select("location", "date")
+        fresh = S.daily_spread(S.rolling_mean(rows, window)).join(revised, ["location", "date"], "left_semi")
+        # a revised day can lose its spread too
+        _commit(spark, result_dir, revised, fresh.select("location", "date", "daily_spread"), ["location", "date"])
+        rows.unpersist()
 
     _run(spark, source_dir, schema, state_dir, apply, max_files_per_trigger)
 
@@ -210,8 +218,6 @@ def read_spike_stats(spark: SparkSession, state_dir: str, thresholds: tuple[int,
     A day's first flagged row starts a run unless the previous reporting day
     ended flagged, so runs crossing midnight count once.
     """
-    from pyspark.sql import Window
-
     attempt = sinks.committed_attempt(spark, f"{state_dir}/days")
     if attempt is None:
         raise FileNotFoundError(f"no committed table under {state_dir}")

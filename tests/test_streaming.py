@@ -47,3 +47,14 @@ def test_restart(spark, scratch_dir):
     _same(spark.read.parquet(f"{ingest}/panel").select(*panel.columns), panel)
     _same(SJ.read_feature_table(spark, spread), S.daily_spread(S.rolling_mean(panel, 12)))
     _same(SJ.read_spike_stats(spark, spikes), S.spike_stats(panel))
+
+
+def test_late_row_revises_only_the_days_within_its_reach(spark):
+    day = lambda k: dt.date(2024, 5, k)
+    sizes = [("A", day(k), 96) for k in range(1, 31)] + [("SPARSE", day(k), 4) for k in range(1, 31)]
+    sizes = spark.createDataFrame(sizes, "location string, date date, n long")
+    touched = spark.createDataFrame([("A", day(10)), ("SPARSE", day(10))], "location string, date date")
+    days = sorted((r.location, r.date.day, r.revised) for r in SJ.days_to_read(sizes, touched, 12).collect())
+    assert days == [("A", 9, False), ("A", 10, True), ("A", 11, True)] + [
+        ("SPARSE", k, k >= 10) for k in range(7, 14)
+    ]
