@@ -191,12 +191,13 @@ def run_spike_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = _store_batch(spark, batch, panel_root, batch_id)
         days = new.select("location", "date").distinct().checkpoint(eager=True)
-        if days.limit(1).count() == 0:
+        if days.isEmpty():
             return
-        lowest = days.agg(F.min("date")).first()[0]
-        rows = _stored(spark, panel_root).where(F.col("date") >= F.lit(lowest)).join(days, ["location", "date"], "left_semi")
+        rows = _of_days(_stored(spark, panel_root), days)
         flags = {f"_gt{t}": F.col("price") > t for t in thresholds}
-        flagged = S.run_starts(rows.withColumns(flags), ["location", "date"], order, list(flags))
+        day = Window.partitionBy("location", "date").orderBy(*order)
+        starts = {f"{f}_start": F.col(f) & ~F.lag(f, 1, False).over(day) for f in flags}
+        flagged = rows.withColumns(flags).withColumns(starts)
         first_last = F.struct(*order)
         aggs = [F.count(F.lit(1)).alias("n")]
         for t in thresholds:
