@@ -40,3 +40,12 @@ def test_text_times_have_no_time_zone(spark):
         assert str(normalize_prices(rows).selectExpr("cast(ts as string)").first()[0]) == "2024-03-10 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_each_text_is_scanned_once(spark):
+    columns = "deliveryDate string, deliveryHour int, deliveryInterval int, settlementPoint string, settlementPointPrice string"
+    rows = spark.createDataFrame([("2025-01-01", 1, 1, "N1", " 5 "), ("2025-01-01", 1, 1, "N1", "NaN")], columns)
+    prices = normalize_prices(rows)
+    assert [r.price for r in prices.collect()] == [5.0]
+    plan = prices._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(settlementPointPrice") == plan.count("regexp_extract(deliveryDate") == 1
