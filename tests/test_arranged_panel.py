@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -51,3 +52,10 @@ def test_rows_of_an_arranged_panel_are_not_moved_again(spark):
     for moved in (basis, C.basis_pivot_cells(basis), inside):
         plan = moved._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan.split("InMemoryRelation")[0]
+
+
+def test_the_level_of_extreme_basis_is_found_once(spark):
+    panel = arrange_by_day(_panel(spark))
+    episodes = B.basis_extreme_episodes(B.basis_vs_hub(panel, B.hub_series(panel, HUB)))
+    plan = episodes._jdf.queryExecution().withCachedData().toString()
+    assert not re.search(r"Aggregate \[.*percentile", plan)
