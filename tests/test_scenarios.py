@@ -8,6 +8,7 @@ import pytest
 
 from gridsite import jobs
 from gridsite.operators import model as M
+from gridsite.operators import risk as R
 from gridsite.plans.backtest import monthly_picks, site_stability
 from gridsite.plans.scenarios import scenario_sweep
 from gridsite.plans.siting import Siting, SitingParams
@@ -95,3 +96,12 @@ def test_stability_counts_every_chosen_site(spark):
     got = {r["location"]: r for r in site_stability(rows, few, jobs.HUB).collect()}
     assert want and {s: (r["n_scenarios"], r["n_months"]) for s, r in got.items()} == want
     assert all(r["share"] == pytest.approx(sum(want[s]) / n) for s, r in got.items())
+
+
+def test_daily_spreads_are_found_once(spark, monkeypatch):
+    """The features and the label both read them."""
+    daily, monthly_spread = [], R.monthly_spread
+    monkeypatch.setattr(R, "monthly_spread", lambda spreads, by: daily.append(spreads) or monthly_spread(spreads, by))
+    folder = data_dir("sf0.001")
+    scenario_sweep(read_table(spark, folder, "spp_rows"), read_table(spark, folder, "siting_scenarios").limit(6))
+    assert daily and "Window" not in daily[0]._jdf.queryExecution().optimizedPlan().toString()
