@@ -4,7 +4,9 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from gridsite import jobs
 from gridsite.operators import correlation as C
 
 T0 = dt.datetime(2024, 1, 1)
@@ -50,3 +52,24 @@ def test_correlation_equals_numpy(spark, monkeypatch, tile):
     for pair, (n, rho) in wanted.items():
         assert found[pair][0] == n
         assert found[pair][1] == (None if rho is None else pytest.approx(rho, abs=1e-9)), pair
+
+
+def test_matrix_export_correlates_each_pair_once(spark, monkeypatch, scratch_dir):
+    read, correlate = spark.sparkContext.accumulator(0), C.basis_correlation
+
+    def counted(rho):
+        read.add(1)
+        return rho
+
+    count = F.udf(counted, "double").asNondeterministic()
+    monkeypatch.setattr(C, "basis_correlation", lambda cells: correlate(cells).withColumn("rho", count("rho")))
+    # made-up prices of the hub and two other locations
+    rows = [
+        (f"r{k}", 1, "2025-01-01", k, 1, name, str(k * k % 7 * slope), T0)
+        for name, slope in ((jobs.HUB, 1), ("A", 2), ("B", -3)) for k in range(1, 13)
+    ]
+    columns = "request_id string, row_no int, deliveryDate string, deliveryHour int, deliveryInterval int, settlementPoint string, "
+    spark.createDataFrame(rows, columns + "settlementPointPrice string, posted_at timestamp_ntz").write.parquet(f"{scratch_dir}/spp_rows.parquet")
+    matrix = {r["location"]: r for r in jobs.correlation_matrix_export_job(spark, scratch_dir).collect()}
+    assert matrix["A"]["B"] == pytest.approx(-1)
+    assert read.value == 3
