@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from gridsite import jobs
 from gridsite.operators.features import FEATURES
 from gridsite.operators.forecast import next_month_spread_forecast
+from tests.conftest import data_dir
 
 MONTHS = ["2024-11", "2024-12", "2025-01", "2025-02", "2025-03"]
 
@@ -69,3 +71,10 @@ def test_missing_features_and_empty_tables(spark):
     features = spark.createDataFrame(rows, f"location string, month string, {names}")
     monthly = spark.createDataFrame([("A", m, 1.0) for m in MONTHS], "location string, month string, monthly_spread double")
     assert next_month_spread_forecast(features, monthly).count() == 0
+
+
+def test_forecast_job_deals_the_prices_out_once(spark, monkeypatch):
+    dealt, arrange = [], jobs.arrange_by_day
+    monkeypatch.setattr(jobs, "arrange_by_day", lambda panel: dealt.append(arrange(panel)) or dealt[-1])
+    assert jobs.next_month_spread_forecast_job(spark, data_dir("sf0.001")).columns[:2] == ["location", "month"]
+    assert len(dealt) == 1
