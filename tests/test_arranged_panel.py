@@ -12,7 +12,7 @@ from gridsite.operators import basis as B
 from gridsite.operators import correlation as C
 from gridsite.operators import series as S
 from gridsite.operators.features import location_features
-from gridsite.operators.sequence import arrange_by_day
+from gridsite.operators.sequence import arrange_by_day, placed
 
 HUB = "HUB"
 SCHEMA = "ts timestamp_ntz, location string, price double, request_id string, row_no int, posted_at timestamp_ntz"
@@ -59,3 +59,11 @@ def test_the_level_of_extreme_basis_is_found_once(spark):
     episodes = B.basis_extreme_episodes(B.basis_vs_hub(panel, B.hub_series(panel, HUB)))
     plan = episodes._jdf.queryExecution().withCachedData().toString()
     assert not re.search(r"Aggregate \[.*percentile", plan)
+
+
+def test_few_rows_lie_near_the_edge_of_a_bucket(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(start + dt.timedelta(hours=k), "A", 1.0, "r", k, start) for k in range(28 * 24)]
+    arranged = arrange_by_day(spark.createDataFrame(rows, SCHEMA))
+    # only rows near the first and last one of a bucket are moved for a look back
+    assert arranged.select(*placed(arranged)).distinct().count() <= 4
