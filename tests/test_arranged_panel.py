@@ -6,6 +6,7 @@ import datetime as dt
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from gridsite.operators import basis as B
@@ -67,3 +68,13 @@ def test_few_rows_lie_near_the_edge_of_a_bucket(spark):
     arranged = arrange_by_day(spark.createDataFrame(rows, SCHEMA))
     # only rows near the first and last one of a bucket are moved for a look back
     assert arranged.select(*placed(arranged)).distinct().count() <= 4
+
+
+def test_basis_levels_are_exact(spark):
+    rng = random.Random(3)
+    values = {"MANY": [rng.gauss(0, 30) for _ in range(5000)], "COPIES": [1.0] * 400 + [-2.0] * 60, "FEW": [3.0, -7.5], "ONE": [4.0]}
+    rows = [(location, v) for location, some in values.items() for v in some]
+    basis = spark.createDataFrame(rows, "location string, basis double").repartition(7)
+    got = {r["location"]: r["_levels"] for r in B.basis_levels(basis).collect()}
+    for location, some in values.items():
+        assert np.allclose(got[location], np.percentile(np.abs(some), [90, 95, 99]), rtol=1e-12)
